@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.event_time import local_fields
-from auditlens.operators import counters, lookups, normalize, rules
+from auditlens.operators import activity, counters, lookups, normalize, reports, rules
+from auditlens.plans import presets
 from auditlens.sources import tables
 
 RULE_COLUMNS = ["msg_offset", "log_id", "user_id", "interface_no", "event_time", "is_violation", "incident_tag"]
@@ -225,3 +226,68 @@ def incident_tagging(spark: SparkSession, tables_dir: str, rule: str = "hourly_l
     params = {} if threshold is None else {"threshold": threshold}
     found = globals()[rule](spark, tables_dir, **params)
     return found.where(F.col("running_count") > 0).select("msg_offset", "user_id", "running_count", "incident_tag")
+
+
+# --- reports over all rules -------------------------------------------------------------
+
+def all_findings(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Findings of every rule of the login, authorization and access presets."""
+    return presets.preset_findings(_messages(spark, tables_dir), presets.all_preset_rules(),
+                                   directory=tables.user_directory_scan(spark, tables_dir), tz=tz)
+
+
+def violation_daily_summary(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Per rule and local day: findings, violations and violating accounts."""
+    return reports.violation_daily_summary(all_findings(spark, tables_dir, tz), tz)
+
+
+def user_risk_ranking(spark: SparkSession, tables_dir: str, k: int = reports.RISK_RANKING_SIZE) -> DataFrame:
+    """Top ``k`` accounts by distinct violated rules, then by violations."""
+    return reports.user_risk_ranking(all_findings(spark, tables_dir), k)
+
+
+# --- account activity ---------------------------------------------------------------------
+
+def query_volume_rollup(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Queries and rows read per account by day, week and month."""
+    access = _access(spark, tables_dir).select("raw_log", "user_id", "action", "rows_affected", "event_ms")
+    return activity.query_volume_rollup(access, tz)
+
+
+def grant_revoke_same_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Permissions granted and revoked again within 24 hours."""
+    return activity.grant_revoke_same_day(_auths(spark, tables_dir))
+
+
+def failures_then_success_login(spark: SparkSession, tables_dir: str,
+                                n: int = activity.GUESSED_PASSWORD_FAILURES,
+                                window_ms: int = activity.GUESSED_PASSWORD_WINDOW_MS) -> DataFrame:
+    """Successful logins right after a run of failures."""
+    return activity.failures_then_success_login(_logins(spark, tables_dir), n, window_ms)
+
+
+def login_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Login sessions from login to logout."""
+    return activity.login_sessions(_logins(spark, tables_dir))
+
+
+def new_ip_for_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First sighting of each account from each source address."""
+    return activity.new_ip_for_account(_unified(spark, tables_dir, with_optional=False))
+
+
+def shared_ip_accounts(spark: SparkSession, tables_dir: str,
+                       min_accounts: int = activity.SHARED_IP_MIN_ACCOUNTS, tz: str = "UTC") -> DataFrame:
+    """Source addresses used by many accounts on one day."""
+    return activity.shared_ip_accounts(_unified(spark, tables_dir, with_optional=False), min_accounts, tz)
+
+
+def dormant_account_reactivation(spark: SparkSession, tables_dir: str,
+                                 gap_days: int = activity.DORMANT_GAP_DAYS) -> DataFrame:
+    """Accounts active again after a long silence."""
+    return activity.dormant_account_reactivation(_unified(spark, tables_dir, with_optional=False), gap_days)
+
+
+def permission_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's permission changes in order."""
+    return activity.permission_change_history(_auths(spark, tables_dir))

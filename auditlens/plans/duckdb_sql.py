@@ -19,6 +19,11 @@ def over_logs(select: str) -> str:
             f"{UNIFIED_STEPS}\n{select}")
 
 
+def over_logs_with(ctes: str, select: str) -> str:
+    """Like ``over_logs`` with further common table expressions after ``stamped``."""
+    return over_logs(f",\n{ctes}\n{select}")
+
+
 COMMON = ("msg_offset, log_type, interface_no, raw_user_id, user_id, send_to, user_type, hostname, client, ip, "
           "ts_text, event_ms, event_time, command_text AS command, log_id, op_type, abnormal, action, data_class, "
           "table_name, database_name, field_name, "
@@ -116,7 +121,86 @@ WATCH_LIST_SCAN = "SELECT user_id, username, user_type AS watch_type FROM watch_
 ARCHIVE_PERIOD_SCAN = ("SELECT row_key, value, log_date FROM log_archive "
                        "WHERE log_date >= DATE '2026-04-01' AND log_date < DATE '2026-05-01'")
 
+ANY_FAMILY = "(is_login OR is_auth OR is_access) AND user_id <> '' AND event_ms IS NOT NULL"
+SEQUENCE_ORDER = "ORDER BY event_ms, log_id, raw_log, msg_offset"
+
+NEW_IP_FOR_ACCOUNT = over_logs_with(
+    f"seen AS (SELECT user_id, ip, event_ms, msg_offset FROM stamped WHERE {ANY_FAMILY} AND ip <> ''),\n"
+    "firsts AS (SELECT user_id, ip, min(event_ms) AS first_ms FROM seen GROUP BY user_id, ip)",
+    "SELECT f.user_id, f.ip, epoch_ms(f.first_ms) AS first_seen, "
+    "(SELECT min(s.msg_offset) FROM seen s WHERE s.user_id = f.user_id AND s.ip = f.ip "
+    " AND s.event_ms = f.first_ms) AS msg_offset, "
+    "EXISTS (SELECT 1 FROM seen s WHERE s.user_id = f.user_id AND s.ip <> f.ip AND s.event_ms < f.first_ms) AS is_new "
+    "FROM firsts f")
+SHARED_IP_ACCOUNTS = over_logs(
+    "SELECT ip, CAST(event_time AS DATE) AS local_date, count(DISTINCT user_id) AS accounts, count(*) AS events "
+    f"FROM stamped WHERE {ANY_FAMILY} AND ip <> '' GROUP BY 1, 2 HAVING count(DISTINCT user_id) >= 5")
+DORMANT_ACCOUNT_REACTIVATION = over_logs_with(
+    "ordered AS (SELECT msg_offset, user_id, event_ms, "
+    f"lag(event_ms) OVER (PARTITION BY user_id ORDER BY event_ms, msg_offset) AS prev_ms FROM stamped WHERE {ANY_FAMILY})",
+    "SELECT msg_offset, user_id, epoch_ms(prev_ms) AS previous_time, epoch_ms(event_ms) AS event_time "
+    "FROM ordered WHERE event_ms - prev_ms > 2592000000")
+PERMISSION_CHANGE_HISTORY = over_logs_with(
+    "changes AS (SELECT min(msg_offset) AS msg_offset, target_user_text AS target_user_id, user_id, action, "
+    "perm_before, perm_after, event_ms, log_id, raw_log FROM stamped "
+    "WHERE is_auth AND target_user_text <> '' AND event_ms IS NOT NULL "
+    "GROUP BY target_user_text, user_id, action, perm_before, perm_after, event_ms, log_id, raw_log),\n"
+    "ordered AS (SELECT *, row_number() OVER w AS seq, lag(perm_after) OVER w AS prev_after FROM changes "
+    f"WINDOW w AS (PARTITION BY target_user_id {SEQUENCE_ORDER}))",
+    "SELECT msg_offset, target_user_id, user_id, action, perm_before, perm_after, epoch_ms(event_ms) AS event_time, "
+    "seq, coalesce(perm_before <> prev_after, false) AS mismatch FROM ordered")
+LOGIN_SESSIONS = over_logs_with(
+    "marks AS (SELECT min(msg_offset) AS msg_offset, user_id, action, event_ms, log_id, raw_log, interface_no "
+    "FROM stamped WHERE is_login AND raw_user_id <> '' AND event_ms IS NOT NULL AND result = 'success' "
+    "AND action IN ('login', 'logout') GROUP BY user_id, action, event_ms, log_id, raw_log, interface_no),\n"
+    "ordered AS (SELECT *, lead(action) OVER w AS next_action, lead(event_ms) OVER w AS next_ms FROM marks "
+    f"WINDOW w AS (PARTITION BY user_id {SEQUENCE_ORDER}))",
+    "SELECT msg_offset, user_id, epoch_ms(event_ms) AS start_time, "
+    "CASE WHEN next_action = 'logout' THEN epoch_ms(next_ms) ELSE epoch_ms(event_ms) END AS end_time, "
+    "coalesce(next_action = 'logout', false) AS ended, interface_no FROM ordered WHERE action = 'login'")
+FAILURES_THEN_SUCCESS_LOGIN = over_logs_with(
+    "attempts AS (SELECT min(msg_offset) AS msg_offset, user_id, result, event_ms, log_id, raw_log "
+    "FROM stamped WHERE is_login AND raw_user_id <> '' AND event_ms IS NOT NULL "
+    "GROUP BY user_id, result, event_ms, log_id, raw_log),\n"
+    "ordered AS (SELECT *, row_number() OVER w AS rn, "
+    "max(CASE WHEN result <> 'fail' THEN rn0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS break_rn "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_ms, log_id, raw_log, msg_offset) AS rn0 "
+    "FROM attempts) "
+    f"WINDOW w AS (PARTITION BY user_id {SEQUENCE_ORDER}))",
+    "SELECT s.msg_offset, s.user_id, epoch_ms(s.event_ms) AS event_time, count(*) AS failures, "
+    "epoch_ms(min(f.event_ms)) AS first_failure FROM ordered s JOIN ordered f "
+    "ON f.user_id = s.user_id AND f.rn > coalesce(s.break_rn, 0) AND f.rn < s.rn "
+    "AND f.event_ms >= s.event_ms - 600000 "
+    "WHERE s.result = 'success' GROUP BY s.msg_offset, s.user_id, s.event_ms HAVING count(*) >= 5")
+GRANT_REVOKE_SAME_DAY = over_logs_with(
+    "changes AS (SELECT min(msg_offset) AS msg_offset, target_user_text AS target, user_id, action, event_ms "
+    "FROM stamped WHERE is_auth AND target_user_text <> '' AND event_ms IS NOT NULL AND action IN ('add', 'del') "
+    "GROUP BY raw_log, target_user_text, user_id, action, event_ms)",
+    "SELECT g.target AS target_user_id, g.msg_offset AS grant_offset, r.msg_offset AS revoke_offset, "
+    "g.user_id AS grant_user, r.user_id AS revoke_user, r.event_ms - g.event_ms AS gap_ms "
+    "FROM changes g JOIN changes r ON g.target = r.target AND g.action = 'add' AND r.action = 'del' "
+    "AND r.event_ms > g.event_ms AND r.event_ms - g.event_ms <= 86400000 "
+    "WHERE NOT EXISTS (SELECT 1 FROM changes x WHERE x.target = g.target "
+    "AND x.event_ms > g.event_ms AND x.event_ms < r.event_ms)")
+QUERY_VOLUME_ROLLUP = over_logs_with(
+    "reads AS (SELECT DISTINCT raw_log, user_id, rows_affected, CAST(event_time AS DATE) AS day FROM stamped "
+    "WHERE is_access AND action IN ('select', 'export') AND rows_affected IS NOT NULL AND event_ms IS NOT NULL)",
+    "SELECT user_id, 'day' AS grain, day AS period_start, count(*) AS queries, "
+    "CAST(sum(rows_affected) AS BIGINT) AS rows_read FROM reads GROUP BY 1, 3 "
+    "UNION ALL SELECT user_id, 'week', CAST(date_trunc('week', day) AS DATE), count(*), "
+    "CAST(sum(rows_affected) AS BIGINT) FROM reads GROUP BY 1, 3 "
+    "UNION ALL SELECT user_id, 'month', CAST(date_trunc('month', day) AS DATE), count(*), "
+    "CAST(sum(rows_affected) AS BIGINT) FROM reads GROUP BY 1, 3")
+
 QUERIES = {
+    "new_ip_for_account": NEW_IP_FOR_ACCOUNT,
+    "shared_ip_accounts": SHARED_IP_ACCOUNTS,
+    "dormant_account_reactivation": DORMANT_ACCOUNT_REACTIVATION,
+    "permission_change_history": PERMISSION_CHANGE_HISTORY,
+    "login_sessions": LOGIN_SESSIONS,
+    "failures_then_success_login": FAILURES_THEN_SUCCESS_LOGIN,
+    "grant_revoke_same_day": GRANT_REVOKE_SAME_DAY,
+    "query_volume_rollup": QUERY_VOLUME_ROLLUP,
     "unify_log_fields": UNIFY_LOG_FIELDS,
     "route_log_families": ROUTE_LOG_FAMILIES,
     "normalize_login_logs": NORMALIZE_LOGIN_LOGS,

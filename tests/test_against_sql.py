@@ -12,3 +12,9 @@ def test_query_matches_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     df = getattr(batch, name)(spark, tables_dir)
     assert_same_rows(df, tables_dir, duckdb_sql.QUERIES[name])
+
+
+def test_shared_ip_accounts_low_minimum(spark, sf001):
+    df = batch.shared_ip_accounts(spark, sf001, min_accounts=2)
+    sql = duckdb_sql.SHARED_IP_ACCOUNTS.replace(">= 5", ">= 2")
+    assert assert_same_rows(df, sf001, sql) > 0
