@@ -86,7 +86,10 @@ def family_flags(log_type: Column, action: Column) -> dict[str, Column]:
     }
 
 
-def unify_log_fields(messages: DataFrame, with_optional: bool = True) -> DataFrame:
+CONTAINER_COLUMNS = ["container_base", "container_operation", "container_act", "container_optional"]
+
+
+def unify_log_fields(messages: DataFrame, with_optional: bool = True, keep_containers: bool = False) -> DataFrame:
     """Flatten every message into the unified flat record.
 
     ``messages`` needs a ``value`` column holding the message text; all its
@@ -95,6 +98,8 @@ def unify_log_fields(messages: DataFrame, with_optional: bool = True) -> DataFra
     flags and ``json_ok`` (the message was a JSON object).  With
     ``with_optional=False`` the ``optional`` container is not parsed and its
     fields are left out, which saves one parse for rules that never read them.
+    With ``keep_containers`` the chosen container texts are kept as
+    ``CONTAINER_COLUMNS``.
     """
     keep = messages.columns
     df = _expand(messages, F.col("value"), "root", ROOT_KEYS)
@@ -119,7 +124,8 @@ def unify_log_fields(messages: DataFrame, with_optional: bool = True) -> DataFra
     if with_optional:
         optional_text = F.when(F.col("is_access") & is_json_object_text(F.col("__op_optional")),
                                F.col("__op_optional")).otherwise(F.col("__optional"))
-        df = _expand(df, optional_text, "optional", OPTIONAL_KEYS)
+        df = df.withColumn("__optional_chosen", optional_text)
+        df = _expand(df, F.col("__optional_chosen"), "optional", OPTIONAL_KEYS)
         df = _pick(df, "optional", OPTIONAL_KEYS, {"data_class": "__class"})
         data_class = integer_or_null(F.col("__class"), "int")
         class_error = unparsable(F.col("__class"), data_class)
@@ -150,7 +156,12 @@ def unify_log_fields(messages: DataFrame, with_optional: bool = True) -> DataFra
     fields = [c for c in UNIFIED_COLUMNS
               if with_optional or c not in ("data_class", "table_name", "database_name", "field_name")]
     extra = [c for c in keep if c not in fields and c != "value"]
-    return df.select(*extra, *fields, *FAMILY_COLUMNS, "json_ok")
+    containers = []
+    if keep_containers:
+        containers = [F.col("__base").alias("container_base"), F.col("__operation").alias("container_operation"),
+                      F.col("__act").alias("container_act"),
+                      F.col("__optional_chosen" if with_optional else "__optional").alias("container_optional")]
+    return df.select(*extra, *fields, *FAMILY_COLUMNS, "json_ok", *containers)
 
 
 def _family_table(messages: DataFrame, flag: str, columns: list[str], with_optional: bool) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.event_time import local_fields
-from auditlens.operators import activity, counters, lookups, normalize, reports, rules
+from auditlens.operators import activity, counters, lookups, normalize, quality, reports, rules
 from auditlens.plans import presets
 from auditlens.sources import tables
 
@@ -291,3 +291,47 @@ def dormant_account_reactivation(spark: SparkSession, tables_dir: str,
 def permission_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's permission changes in order."""
     return activity.permission_change_history(_auths(spark, tables_dir))
+
+
+# --- data quality ---------------------------------------------------------------------------
+
+def _delivered(spark: SparkSession, tables_dir: str, with_optional: bool = True,
+               keep_containers: bool = False) -> DataFrame:
+    messages = tables.log_messages(spark, tables_dir).select("msg_offset", "arrival_time", "value")
+    return normalize.unify_log_fields(messages, with_optional=with_optional, keep_containers=keep_containers)
+
+
+def malformed_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that fail validation, with the reason."""
+    return quality.malformed_log_quarantine(_unified(spark, tables_dir))
+
+
+def parse_error_rate_by_interface(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of rejected messages per producer and arrival day."""
+    return quality.parse_error_rate_by_interface(_delivered(spark, tables_dir))
+
+
+def producer_key_spelling_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key spellings used per producer and container."""
+    return quality.producer_key_spelling_profile(_delivered(spark, tables_dir, keep_containers=True))
+
+
+def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message texts delivered more than once."""
+    return quality.redelivery_report(tables.log_messages(spark, tables_dir))
+
+
+def emit_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct message text once, at its first delivery."""
+    return quality.emit_once(tables.log_messages(spark, tables_dir))
+
+
+def producer_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery lag per producer and event day."""
+    return quality.producer_arrival_lag(_delivered(spark, tables_dir, with_optional=False))
+
+
+def late_event_report(spark: SparkSession, tables_dir: str,
+                      lateness_ms: int = quality.ALLOWED_LATENESS_MS) -> DataFrame:
+    """Messages arriving later than the allowed lateness behind the stream's event time."""
+    return quality.late_event_report(_delivered(spark, tables_dir, with_optional=False), lateness_ms)

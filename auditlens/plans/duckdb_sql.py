@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from auditlens.functions.json_fields import CONTAINER_KEYS
+
 UNIFIED_STEPS = (Path(__file__).with_name("sql") / "unified_logs.sql").read_text()
 
 
@@ -192,7 +194,70 @@ QUERY_VOLUME_ROLLUP = over_logs_with(
     "UNION ALL SELECT user_id, 'month', CAST(date_trunc('month', day) AS DATE), count(*), "
     "CAST(sum(rows_affected) AS BIGINT) FROM reads GROUP BY 1, 3")
 
+ROUTED = "(is_login OR is_auth OR is_access)"
+REASON = (f"CASE WHEN NOT json_ok THEN 'malformed' WHEN NOT {ROUTED} THEN 'no_family' "
+          "WHEN event_ms IS NULL THEN 'bad_time' "
+          "WHEN (class_text <> '' AND data_class IS NULL) OR (affect_text <> '' AND rows_affected IS NULL) "
+          "THEN 'bad_number' END")
+MALFORMED_LOG_QUARANTINE = over_logs_with(
+    f"checked AS (SELECT msg_offset, raw_log AS value, {REASON} AS reason FROM stamped)",
+    "SELECT msg_offset, value, reason FROM checked WHERE reason IS NOT NULL")
+PARSE_ERROR_RATE_BY_INTERFACE = (
+    "WITH messages AS (SELECT msg_offset, value, arrival_time FROM log_messages),\n"
+    f"{UNIFIED_STEPS},\nchecked AS (SELECT interface_no, CAST(arrival_time AS DATE) AS arrival_date, "
+    f"{REASON} AS reason FROM stamped)\n"
+    "SELECT interface_no, arrival_date, count(*) AS messages, count(reason) AS rejected, "
+    "count(*) FILTER (WHERE reason = 'malformed') AS malformed, count(*) FILTER (WHERE reason = 'no_family') "
+    "AS no_family, count(*) FILTER (WHERE reason = 'bad_time') AS bad_time, "
+    "count(*) FILTER (WHERE reason = 'bad_number') AS bad_number, count(reason) / count(*) AS rejected_share "
+    "FROM checked GROUP BY 1, 2")
+REDELIVERY_REPORT = (
+    "SELECT value, count(*) AS copies, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, "
+    "min(arrival_time) AS first_arrival, max(arrival_time) AS last_arrival FROM log_messages "
+    "WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2")
+EMIT_ONCE = (
+    "SELECT min(msg_offset) AS msg_offset, value, arg_min(arrival_time, msg_offset) AS arrival_time "
+    "FROM log_messages WHERE value IS NOT NULL GROUP BY value")
+PRODUCER_ARRIVAL_LAG = (
+    "WITH messages AS (SELECT msg_offset, value, arrival_time FROM log_messages),\n"
+    f"{UNIFIED_STEPS},\nlags AS (SELECT interface_no, CAST(event_time AS DATE) AS event_date, "
+    f"epoch_ms(arrival_time) - event_ms AS lag_ms FROM stamped WHERE {ROUTED} AND event_ms IS NOT NULL)\n"
+    "SELECT interface_no, event_date, count(*) AS messages, count(*) FILTER (WHERE lag_ms > 600000) "
+    "AS late_messages, max(lag_ms) AS max_lag_ms, min(lag_ms) AS min_lag_ms FROM lags GROUP BY 1, 2")
+LATE_EVENT_REPORT = (
+    "WITH messages AS (SELECT msg_offset, value, arrival_time FROM log_messages),\n"
+    f"{UNIFIED_STEPS},\nmarked AS (SELECT msg_offset, interface_no, event_ms, arrival_time, "
+    f"max(CASE WHEN {ROUTED} THEN event_ms END) OVER (ORDER BY msg_offset "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before FROM stamped)\n"
+    "SELECT msg_offset, interface_no, epoch_ms(event_ms) AS event_time, arrival_time, "
+    "max_before - event_ms AS delay_ms FROM marked "
+    "WHERE event_ms IS NOT NULL AND event_ms < max_before - 3600000")
+
+
+def _key_case(container: str) -> str:
+    whens = " ".join(f"WHEN '{name}' THEN '{field}'" for field, names in CONTAINER_KEYS[container].items()
+                     for name in names)
+    return f"CASE spelling {whens} ELSE '(unknown)' END"
+
+
+_CONTAINER_OBJECTS = {"root": "root_obj", "base": "base_obj", "operation": "operation_obj",
+                      "act": "act_obj", "optional": "opt_obj"}
+PRODUCER_KEY_SPELLING_PROFILE = over_logs_with(
+    "found AS (" + " UNION ALL ".join(
+        f"SELECT msg_offset, interface_no, '{c}' AS container, unnest(list_distinct(json_keys({obj}))) AS spelling "
+        f"FROM stamped WHERE json_ok AND {obj} IS NOT NULL" for c, obj in _CONTAINER_OBJECTS.items()) + "),\n"
+    "named AS (SELECT interface_no, container, CASE container " + " ".join(
+        f"WHEN '{c}' THEN {_key_case(c)}" for c in _CONTAINER_OBJECTS) + " END AS key, spelling FROM found)",
+    "SELECT interface_no, container, key, spelling, count(*) AS messages FROM named GROUP BY 1, 2, 3, 4")
+
 QUERIES = {
+    "malformed_log_quarantine": MALFORMED_LOG_QUARANTINE,
+    "parse_error_rate_by_interface": PARSE_ERROR_RATE_BY_INTERFACE,
+    "redelivery_report": REDELIVERY_REPORT,
+    "emit_once": EMIT_ONCE,
+    "producer_arrival_lag": PRODUCER_ARRIVAL_LAG,
+    "late_event_report": LATE_EVENT_REPORT,
+    "producer_key_spelling_profile": PRODUCER_KEY_SPELLING_PROFILE,
     "new_ip_for_account": NEW_IP_FOR_ACCOUNT,
     "shared_ip_accounts": SHARED_IP_ACCOUNTS,
     "dormant_account_reactivation": DORMANT_ACCOUNT_REACTIVATION,
