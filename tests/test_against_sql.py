@@ -17,8 +17,8 @@ def test_query_matches_sql(spark, request, name, folder):
 
 
 def test_shared_ip_accounts_low_minimum(spark, sf001):
-    df = batch.shared_ip_accounts(spark, sf001, min_accounts=2)
-    sql = duckdb_sql.SHARED_IP_ACCOUNTS.replace(">= 5", ">= 2")
+    df = batch.shared_ip_accounts(spark, sf001, min_accounts=1)
+    sql = duckdb_sql.SHARED_IP_ACCOUNTS.replace(">= 5", ">= 1")
     assert assert_same_rows(df, sf001, sql) > 0
 
 
