@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.event_time import local_fields
-from auditlens.operators import activity, counters, lookups, normalize, quality, reports, rules
+from auditlens.operators import activity, counters, graph, lookups, models, normalize, quality, reports, rules, sketches
+from auditlens.session import materialize
 from auditlens.plans import presets
 from auditlens.sources import tables
 
@@ -335,3 +336,60 @@ def late_event_report(spark: SparkSession, tables_dir: str,
                       lateness_ms: int = quality.ALLOWED_LATENESS_MS) -> DataFrame:
     """Messages arriving later than the allowed lateness behind the stream's event time."""
     return quality.late_event_report(_delivered(spark, tables_dir, with_optional=False), lateness_ms)
+
+
+# --- sketches and statistics -----------------------------------------------------------------
+
+def approx_distinct_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct accounts per producer and day."""
+    return sketches.approx_distinct_accounts(_unified(spark, tables_dir, with_optional=False))
+
+
+def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery-lag quantiles per producer."""
+    return sketches.arrival_lag_quantiles(_delivered(spark, tables_dir, with_optional=False))
+
+
+def rows_affected_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-account percentiles of rows returned by selects."""
+    return sketches.rows_affected_quantiles(_access(spark, tables_dir))
+
+
+def heavy_hitter_accounts(spark: SparkSession, tables_dir: str,
+                          share: float = sketches.HEAVY_HITTER_SHARE) -> DataFrame:
+    """Accounts sending more than ``share`` of all routed logs."""
+    counts = materialize(sketches.account_counts(_unified(spark, tables_dir, with_optional=False)))
+    total = counts.agg(F.sum("est_rows")).first()[0] or 0
+    return sketches.heavy_hitters(counts, total, share)
+
+
+def account_activity_outliers(spark: SparkSession, tables_dir: str, z: float = sketches.OUTLIER_Z,
+                              min_days: int = sketches.OUTLIER_MIN_DAYS, tz: str = "UTC") -> DataFrame:
+    """Account-days far above the account's own baseline."""
+    return sketches.account_activity_outliers(_unified(spark, tables_dir, with_optional=False), z, min_days, tz)
+
+
+# --- grant graph and models ------------------------------------------------------------------
+
+def grant_chain_reach(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:
+    """Accounts that gained permissions from ``start`` directly or through others.
+
+    Without ``start`` the account with the most distinct grantees is used.
+    """
+    edges = materialize(graph.grant_edges(_auths(spark, tables_dir)))
+    if start is None:
+        start = graph.busiest_grantor(edges)
+    if start is None:
+        return spark.createDataFrame([], "user_id string, hops int")
+    return graph.grant_chain_reach(edges, start)
+
+
+def account_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = models.CLUSTERS) -> DataFrame:
+    """Accounts grouped by behaviour profile, with unusual accounts marked."""
+    return models.account_behavior_clusters(materialize(_unified(spark, tables_dir)), k)
+
+
+def abnormal_event_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unflagged events scored by similarity to producer-flagged abnormal ones."""
+    messages = tables.log_messages(spark, tables_dir).select("msg_offset", "value")
+    return models.abnormal_event_model(materialize(normalize.unify_log_fields(messages)))

@@ -250,7 +250,35 @@ PRODUCER_KEY_SPELLING_PROFILE = over_logs_with(
         f"WHEN '{c}' THEN {_key_case(c)}" for c in _CONTAINER_OBJECTS) + " END AS key, spelling FROM found)",
     "SELECT interface_no, container, key, spelling, count(*) AS messages FROM named GROUP BY 1, 2, 3, 4")
 
+ACCOUNT_ACTIVITY_OUTLIERS = over_logs_with(
+    "daily AS (SELECT user_id, CAST(event_time AS DATE) AS local_date, count(*) AS events FROM stamped "
+    f"WHERE {ROUTED} AND user_id <> '' AND event_ms IS NOT NULL GROUP BY 1, 2),\n"
+    "spans AS (SELECT user_id, min(local_date) AS first_day, max(local_date) AS last_day FROM daily GROUP BY 1),\n"
+    "calendar AS (SELECT s.user_id, CAST(d AS DATE) AS local_date, coalesce(y.events, 0) AS events FROM spans s, "
+    "generate_series(CAST(s.first_day AS TIMESTAMP), CAST(s.last_day AS TIMESTAMP), INTERVAL 1 DAY) t(d) "
+    "LEFT JOIN daily y ON y.user_id = s.user_id AND y.local_date = CAST(d AS DATE)),\n"
+    "stats AS (SELECT user_id, avg(events) AS mean, stddev_pop(events) AS stddev, count(*) AS days "
+    "FROM calendar GROUP BY 1)",
+    "SELECT d.user_id, d.local_date, d.events, s.mean, s.stddev FROM daily d JOIN stats s USING (user_id) "
+    "WHERE s.days >= 7 AND s.stddev > 0 AND d.events > s.mean + 4 * s.stddev")
+GRANT_EDGES = over_logs(
+    "SELECT DISTINCT user_id AS src, target_user_text AS dst FROM stamped "
+    "WHERE is_auth AND action = 'add' AND user_id <> '' AND target_user_text <> ''")
+ROUTED_ACCOUNT_ROWS = over_logs(
+    f"SELECT user_id, count(*) AS n FROM stamped WHERE {ROUTED} AND user_id <> '' GROUP BY 1")
+ROUTED_LAGS = (
+    "WITH messages AS (SELECT msg_offset, value, arrival_time FROM log_messages),\n"
+    f"{UNIFIED_STEPS}\nSELECT interface_no, epoch_ms(arrival_time) - event_ms AS lag_ms FROM stamped "
+    f"WHERE {ROUTED} AND event_ms IS NOT NULL")
+DISTINCT_ACCOUNTS = over_logs(
+    "SELECT interface_no, CAST(event_time AS DATE) AS event_date, count(DISTINCT user_id) AS accounts "
+    f"FROM stamped WHERE {ROUTED} AND user_id <> '' AND event_ms IS NOT NULL GROUP BY 1, 2")
+SELECT_ROWS_AFFECTED = over_logs(
+    "SELECT user_id, rows_affected FROM (SELECT DISTINCT raw_log, user_id, rows_affected FROM stamped "
+    "WHERE is_access AND action = 'select' AND rows_affected IS NOT NULL)")
+
 QUERIES = {
+    "account_activity_outliers": ACCOUNT_ACTIVITY_OUTLIERS,
     "malformed_log_quarantine": MALFORMED_LOG_QUARANTINE,
     "parse_error_rate_by_interface": PARSE_ERROR_RATE_BY_INTERFACE,
     "redelivery_report": REDELIVERY_REPORT,
