@@ -128,12 +128,14 @@ def producer_arrival_lag(unified: DataFrame, late_ms: int = LATE_ARRIVAL_MS) ->
 
 
 def late_event_report(unified: DataFrame, lateness_ms: int = ALLOWED_LATENESS_MS,
-                      block: int = OFFSET_BLOCK) -> DataFrame:
+                      block: int = OFFSET_BLOCK, carry_ms: int | None = None) -> DataFrame:
     """Messages whose event time trails the largest earlier event time by more than the lateness.
 
     The running maximum of routed event times in offset order is computed
     per block of ``block`` consecutive offsets; each block's carry-in is the
     maximum over all earlier blocks, from a one-row-per-block aggregate.
+    ``carry_ms`` is the largest routed event time delivered before
+    ``unified`` (a stream's earlier micro-batches), if any.
     """
     routed = F.col("is_login") | F.col("is_auth") | F.col("is_access")
     rows = unified.where(F.col("event_ms").isNotNull()).select(
@@ -146,7 +148,7 @@ def late_event_report(unified: DataFrame, lateness_ms: int = ALLOWED_LATENESS_MS
     earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("__block", F.max("__block_max").over(earlier).alias("__carry"))
     rows = rows.join(blocks, "__block", "left")
-    watermark = F.greatest(F.col("__max_before"), F.col("__carry"))
+    watermark = F.greatest(F.col("__max_before"), F.col("__carry"), F.lit(carry_ms).cast("bigint"))
     late = rows.where(F.col("event_ms") < watermark - F.lit(lateness_ms))
     return late.select("msg_offset", "interface_no", F.timestamp_millis("event_ms").alias("event_time"),
                        "arrival_time", (watermark - F.col("event_ms")).alias("delay_ms"))
