@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.event_time import local_fields
-from auditlens.operators import activity, counters, graph, lookups, models, normalize, quality, reports, rules, sketches
+from auditlens.operators import activity, counters, exports, graph, lookups, models, normalize, quality, reports, rules, sketches
 from auditlens.session import materialize
 from auditlens.plans import presets
 from auditlens.sources import tables
@@ -393,3 +393,34 @@ def abnormal_event_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unflagged events scored by similarity to producer-flagged abnormal ones."""
     messages = tables.log_messages(spark, tables_dir).select("msg_offset", "value")
     return models.abnormal_event_model(materialize(normalize.unify_log_fields(messages)))
+
+
+# --- archive exports and backfills -----------------------------------------------------------
+
+ARCHIVE_AS_OF = "2026-05-10"
+
+
+def _archive(spark: SparkSession, tables_dir: str, as_of: str, with_optional: bool) -> DataFrame:
+    archived = tables.archive_period_scan(spark, tables_dir, as_of=as_of).select("row_key", "value")
+    return normalize.unify_log_fields(archived, with_optional=with_optional)
+
+
+def monthly_access_export(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_AS_OF,
+                          tz: str = "UTC") -> DataFrame:
+    """Last month's sensitive-data logs in the audit export layout."""
+    fam = presets.Families(_archive(spark, tables_dir, as_of, with_optional=False))
+    return exports.monthly_access_export(fam.access, tz)
+
+
+def monthly_authorization_export(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_AS_OF,
+                                 tz: str = "UTC") -> DataFrame:
+    """Last month's authorization logs in the user-authority layout."""
+    fam = presets.Families(_archive(spark, tables_dir, as_of, with_optional=True))
+    return exports.monthly_authorization_export(fam.auths, tz)
+
+
+def archive_rule_replay(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_AS_OF,
+                        tz: str = "UTC") -> DataFrame:
+    """Stateless and lookup rules re-run over last month's archive."""
+    fam = presets.Families(materialize(_archive(spark, tables_dir, as_of, with_optional=False)))
+    return exports.archive_rule_replay(fam, tables.user_directory_scan(spark, tables_dir), tz)

@@ -277,7 +277,48 @@ SELECT_ROWS_AFFECTED = over_logs(
     "SELECT user_id, rows_affected FROM (SELECT DISTINCT raw_log, user_id, rows_affected FROM stamped "
     "WHERE is_access AND action = 'select' AND rows_affected IS NOT NULL)")
 
+def over_archive(select: str, start: str = "2026-04-01", end: str = "2026-05-01") -> str:
+    """The flattening steps over one month of ``log_archive``, then ``select``."""
+    return ("WITH messages AS (SELECT row_key, value FROM log_archive "
+            f"WHERE log_date >= DATE '{start}' AND log_date < DATE '{end}'),\n{UNIFIED_STEPS}\n{select}")
+
+
+LOCAL_SECOND = "CASE WHEN event_ms IS NOT NULL THEN strftime(event_time, '%Y-%m-%d %H:%M:%S') END"
+MONTHLY_ACCESS_EXPORT = over_archive(
+    "SELECT row_key, interface_no AS platform, log_id AS original_log_id, raw_user_id AS account, "
+    f"user_type AS account_type, action AS cmd, {LOCAL_SECOND} AS start_time, rows_affected AS output, "
+    "hostname AS device, client FROM stamped WHERE is_access AND lower(log_type) = 'sensitivelog'")
+MONTHLY_AUTHORIZATION_EXPORT = over_archive(
+    "SELECT row_key, log_type AS infotype, interface_no AS interface, raw_user_id AS user_id, user_type, hostname, "
+    f"client, ip, {LOCAL_SECOND} AS timestamp, log_id AS original_log_id, command_text AS original_cmd, "
+    "op_type AS type, action AS do, target_user_text AS target_user_id, perm_before AS original, "
+    "perm_after AS now, abnormal, data_class AS classes, database_name, table_name, field_name "
+    "FROM stamped WHERE is_auth AND lower(log_type) = 'authlog'")
+ARCHIVE_RULE_REPLAY = over_archive(
+    f"SELECT 'off_hours_login' AS rule, row_key, CAST({OFF_HOURS} AS INTEGER) AS is_violation, "
+    f"CASE WHEN {OFF_HOURS} THEN ts_text || interface_no ELSE '' END AS incident_tag "
+    "FROM stamped WHERE is_login AND raw_user_id <> '' "
+    f"UNION ALL SELECT 'off_hours_authorization', row_key, CAST({OFF_HOURS} AS INTEGER), "
+    f"CASE WHEN {OFF_HOURS} THEN stamp ELSE '' END FROM stamped WHERE is_auth AND raw_user_id <> '' "
+    f"UNION ALL SELECT 'unchanged_permission_grant', row_key, CAST({SAME_PERMS} AS INTEGER), "
+    f"CASE WHEN {SAME_PERMS} THEN stamp ELSE '' END FROM stamped WHERE is_auth AND raw_user_id <> '' "
+    f"UNION ALL SELECT 'large_result_query', row_key, CAST({LARGE} AS INTEGER), CASE WHEN {LARGE} THEN stamp "
+    "ELSE '' END FROM stamped WHERE is_access AND lower(log_type) = 'sensitivelog' AND action = 'select' "
+    "UNION ALL SELECT 'delete_operation', row_key, CAST(action = 'delete' AS INTEGER), "
+    "CASE WHEN action = 'delete' THEN stamp ELSE '' END FROM stamped "
+    "WHERE is_access AND lower(log_type) = 'sensitivelog' "
+    "UNION ALL SELECT 'ddl_operation', row_key, CAST(action = 'other' AS INTEGER), "
+    "CASE WHEN action = 'other' THEN stamp ELSE '' END FROM stamped "
+    "WHERE is_access AND lower(log_type) = 'sensitivelog' "
+    "UNION ALL SELECT 'api_call_audit', row_key, 0, stamp FROM stamped WHERE is_access AND lower(log_type) = 'apilog' "
+    f"UNION ALL SELECT 'departed_user_login', s.row_key, CAST({DEPARTED} AS INTEGER), "
+    f"CASE WHEN {DEPARTED} THEN s.stamp ELSE '' END FROM stamped s JOIN user_directory d ON d.username = s.user_id "
+    "WHERE s.is_login AND s.raw_user_id <> ''")
+
 QUERIES = {
+    "monthly_access_export": MONTHLY_ACCESS_EXPORT,
+    "monthly_authorization_export": MONTHLY_AUTHORIZATION_EXPORT,
+    "archive_rule_replay": ARCHIVE_RULE_REPLAY,
     "account_activity_outliers": ACCOUNT_ACTIVITY_OUTLIERS,
     "malformed_log_quarantine": MALFORMED_LOG_QUARANTINE,
     "parse_error_rate_by_interface": PARSE_ERROR_RATE_BY_INTERFACE,
