@@ -108,3 +108,13 @@ def findings_sink(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     sink = _monitor_job(spark, tables_dir, "findings_sink", [rule], run_dir, messages_path, max_files_per_trigger)
     return monitor.read_rule(spark, sink, rule).select(
         F.col("batch_id").cast("bigint"), "msg_offset", "is_violation", "incident_tag")
+
+
+def findings_upsert(spark: SparkSession, tables_dir: str, run_dir: str | None = None, rule: str = "off_hours_login",
+                    messages_path: str | None = None, max_files_per_trigger: int | None = None,
+                    tz: str = "UTC") -> DataFrame:
+    """A rule's current findings, one row per log event key, maintained across micro-batches."""
+    folder = _folder(spark, "findings_upsert", run_dir)
+    run_monitor(spark, tables_dir, folder, monitor.UpsertMonitor(f"{folder}/findings", rule, tz),
+                max_files_per_trigger, messages_path)
+    return monitor.current_findings(spark, f"{folder}/findings", rule)

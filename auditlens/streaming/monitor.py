@@ -168,3 +168,49 @@ def read_key_update_counts(spark: SparkSession, sink_root: str) -> DataFrame:
     """Counts per (account, local second, action) over the whole stream."""
     parts = FindingsTables(sink_root).read(spark, KEY_UPDATE_COUNTS, KEY_UPDATE_SCHEMA)
     return parts.groupBy("raw_user_id", "local_second", "action").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+UPSERT_KEY = ["rule", "interface_no", "log_id", "ts_text"]
+UPSERT_SCHEMA = T.StructType([
+    T.StructField("rule", T.StringType()),
+    T.StructField("interface_no", T.StringType()),
+    T.StructField("log_id", T.StringType()),
+    T.StructField("ts_text", T.StringType()),
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("is_violation", T.IntegerType()),
+    T.StructField("incident_tag", T.StringType()),
+])
+
+
+class UpsertMonitor:
+    """``foreachBatch`` function keeping a current findings table per rule, keyed by log event.
+
+    Each batch's findings are stored as that batch's partition of an
+    update log (replaced on retry or replay, so replaying changes
+    nothing); ``current_findings`` merges the log on read, the latest
+    batch winning and, within a batch, the largest offset.  The merge is an
+    aggregation by key, so it is partially aggregated map-side.
+    """
+
+    def __init__(self, sink_root: str, rule: str, tz: str = "UTC"):
+        self.sink = FindingsTables(sink_root)
+        self.rule = rule
+        self.tz = tz
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        unified = normalize.unify_log_fields(batch.select("msg_offset", "value"), with_optional=False).persist()
+        try:
+            rows = presets.rule_rows(self.rule, presets.Families(unified), tz=self.tz)
+            self.sink.write(self.rule, rows.select(F.lit(self.rule).alias("rule"), "interface_no", "log_id",
+                                                   "ts_text", "msg_offset", F.col("is_violation").cast("int"),
+                                                   "incident_tag"), batch_id)
+        finally:
+            unified.unpersist()
+
+
+def current_findings(spark: SparkSession, sink_root: str, rule: str) -> DataFrame:
+    """One row per key: the finding of the latest batch, then of the largest offset."""
+    updates = FindingsTables(sink_root).read(spark, rule, UPSERT_SCHEMA)
+    latest = updates.groupBy(*UPSERT_KEY).agg(
+        F.max(F.struct("batch_id", "msg_offset", "is_violation", "incident_tag")).alias("__w"))
+    return latest.select(*UPSERT_KEY, "__w.msg_offset", "__w.is_violation", "__w.incident_tag")

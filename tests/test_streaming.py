@@ -110,3 +110,26 @@ def test_findings_sink_survives_restart_and_replay(spark, split_topic, tmp_path)
     cols = ["msg_offset", "is_violation", "incident_tag"]
     assert _rows(final, cols) == _rows(want, cols)
     assert final.select("batch_id").distinct().count() == PARTS
+
+
+def test_findings_upsert_keeps_one_row_per_event_key(spark, split_topic, tmp_path):
+    tables_dir, folder = split_topic
+    run_dir = str(tmp_path / "upsert")
+    streams.findings_upsert(spark, tables_dir, run_dir=run_dir, messages_path=f"{folder}/all/part=[0-2]",
+                            max_files_per_trigger=1)
+    got = streams.findings_upsert(spark, tables_dir, run_dir=run_dir, messages_path=f"{folder}/all/part=*",
+                                  max_files_per_trigger=1)
+    logins = normalize.normalize_login_logs(tables.log_messages(spark, tables_dir), with_optional=False)
+    from auditlens.operators import rules
+    found = rules.off_hours_login(logins).select("interface_no", "log_id", "ts_text", "msg_offset",
+                                                 "is_violation", "incident_tag").collect()
+    # Later deliveries sit in later batches, so the largest offset of a key wins.
+    want = {}
+    for r in found:
+        key = (r.interface_no, r.log_id, r.ts_text)
+        if key not in want or r.msg_offset > want[key][0]:
+            want[key] = (r.msg_offset, r.is_violation, r.incident_tag)
+    rows = got.collect()
+    assert len(rows) == len(want)
+    assert {(r.interface_no, r.log_id, r.ts_text): (r.msg_offset, r.is_violation, r.incident_tag)
+            for r in rows} == want
