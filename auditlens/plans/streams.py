@@ -44,11 +44,13 @@ def log_stream_source(spark: SparkSession, tables_dir: str, run_dir: str | None
 
 
 def _monitor_job(spark, tables_dir, name, rules, run_dir, messages_path, max_files_per_trigger, tz="UTC",
-                 **options) -> str:
+                 flush=True, **options) -> str:
     folder = _folder(spark, name, run_dir)
     sink = f"{folder}/findings"
-    run_monitor(spark, tables_dir, folder, monitor.RuleMonitor(sink, rules, tables_dir, tz, **options),
-                max_files_per_trigger, messages_path)
+    rule_monitor = monitor.RuleMonitor(sink, rules, tables_dir, tz, **options)
+    run_monitor(spark, tables_dir, folder, rule_monitor, max_files_per_trigger, messages_path)
+    if flush:
+        rule_monitor.flush(spark)
     return sink
 
 
@@ -118,3 +120,55 @@ def findings_upsert(spark: SparkSession, tables_dir: str, run_dir: str | None =
     run_monitor(spark, tables_dir, folder, monitor.UpsertMonitor(f"{folder}/findings", rule, tz),
                 max_files_per_trigger, messages_path)
     return monitor.current_findings(spark, f"{folder}/findings", rule)
+
+
+def login_monitor(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                  messages_path: str | None = None, max_files_per_trigger: int | None = None,
+                  tz: str = "UTC", flush: bool = True) -> DataFrame:
+    """Login rules over the stream, counters included, one findings table per rule."""
+    return _preset_monitor(spark, tables_dir, "login_monitor", presets.LOGIN_RULES, run_dir, messages_path,
+                           max_files_per_trigger, tz, flush=flush, lateness_ms=monitor.MONITOR_LATENESS_MS)
+
+
+def access_monitor(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                   messages_path: str | None = None, max_files_per_trigger: int | None = None,
+                   tz: str = "UTC", flush: bool = True) -> DataFrame:
+    """Data-access rules over the stream, counters included, one findings table per rule."""
+    return _preset_monitor(spark, tables_dir, "access_monitor", presets.ACCESS_RULES, run_dir, messages_path,
+                           max_files_per_trigger, tz, flush=flush, lateness_ms=monitor.MONITOR_LATENESS_MS)
+
+
+def audit_monitor(spark: SparkSession, tables_dir: str, preset: str = "login", run_dir: str | None = None,
+                  messages_path: str | None = None, max_files_per_trigger: int | None = None,
+                  tz: str = "UTC", flush: bool = True) -> DataFrame:
+    """A chosen preset of rules (login, authorization or access) over the stream."""
+    return _preset_monitor(spark, tables_dir, f"audit_monitor_{preset}", presets.PRESETS[preset], run_dir,
+                           messages_path, max_files_per_trigger, tz, flush=flush,
+                           lateness_ms=monitor.MONITOR_LATENESS_MS)
+
+
+def streaming_user_counters(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                            messages_path: str | None = None, max_files_per_trigger: int | None = None,
+                            lateness_ms: int = 3_600_000, tz: str = "UTC", flush: bool = True) -> DataFrame:
+    """The six counter rules over the stream, late rows left out, counts carried across micro-batches."""
+    rules = sorted(presets.COUNTER_RULES)
+    sink = _monitor_job(spark, tables_dir, "streaming_user_counters", rules, run_dir, messages_path,
+                        max_files_per_trigger, tz, flush=flush, lateness_ms=lateness_ms)
+    return monitor.read_findings(spark, sink, rules).select(
+        "msg_offset", "log_id", "user_id", "interface_no", "event_time", "running_count", "is_violation",
+        "incident_tag", "rule")
+
+
+def streaming_violation_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                               messages_path: str | None = None, max_files_per_trigger: int | None = None,
+                               tz: str = "UTC") -> DataFrame:
+    """Rows, violations and violating accounts per rule and UTC event hour over the three presets."""
+    rules = presets.all_preset_rules()
+    sink = _monitor_job(spark, tables_dir, "streaming_violation_counts", rules, run_dir, messages_path,
+                        max_files_per_trigger, tz, lateness_ms=monitor.MONITOR_LATENESS_MS)
+    found = monitor.read_findings(spark, sink, rules).where(F.col("event_time").isNotNull())
+    hour = F.date_trunc("hour", F.col("event_time")).alias("hour")
+    return found.groupBy("rule", hour).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("is_violation").cast("bigint").alias("violations"),
+        F.count_distinct(F.when(F.col("is_violation") == 1, F.col("user_id"))).alias("accounts"))

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from auditlens.operators import lookups, normalize, quality
 from auditlens.plans import presets
 from auditlens.sources import tables
+from auditlens.streaming import counters as stream_counters
 
 PREDICATE_RULES = ["off_hours_login", "off_hours_authorization", "unchanged_permission_grant",
                    "large_result_query", "delete_operation", "ddl_operation", "api_call_audit"]
@@ -61,13 +62,21 @@ class FindingsTables:
             raise
 
 
-def previous_max_event_ms(spark: SparkSession, sink: FindingsTables, batch_id: int) -> int | None:
-    """Largest routed event time delivered in all batches before ``batch_id``."""
+PROGRESS_SCHEMA = T.StructType([T.StructField("max_event_ms", T.LongType()), T.StructField("bound", T.LongType())])
+
+
+def previous_progress(spark: SparkSession, sink: FindingsTables, batch_id: int) -> tuple[int | None, int | None]:
+    """Largest routed event time delivered before ``batch_id``, and the counters' bound then."""
     if batch_id == 0:
-        return None
-    progress = sink.read(spark, PROGRESS, T.StructType([T.StructField("max_event_ms", T.LongType())]))
+        return None, None
+    progress = sink.read(spark, PROGRESS, PROGRESS_SCHEMA)
     row = progress.where(F.col("batch_id") == batch_id - 1).first()
-    return None if row is None else row["max_event_ms"]
+    return (None, None) if row is None else (row["max_event_ms"], row["bound"])
+
+
+# Lateness of the monitors' counter rules: longer than any delivery delay, so
+# their counts equal the batch rules over every row.
+MONITOR_LATENESS_MS = 4 * 86_400_000
 
 
 def mark_late(unified: DataFrame, carry_ms: int | None, lateness_ms: int) -> DataFrame:
@@ -91,32 +100,79 @@ class RuleMonitor:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         messages = batch.select("msg_offset", "arrival_time", "value")
-        unified = normalize.unify_log_fields(messages, with_optional=False)
-        if self.lateness_ms is not None:
-            carry = previous_max_event_ms(spark, self.sink, batch_id)
-            routed = F.col("is_login") | F.col("is_auth") | F.col("is_access")
-            unified = unified.persist()
-            batch_max = unified.where(routed).agg(F.max("event_ms")).first()[0]
-            unified = mark_late(unified, carry, self.lateness_ms).where(~F.col("late")).drop("late")
-        unified = unified.persist()
+        unified = normalize.unify_log_fields(messages, with_optional=False).persist()
+        on_time = None
+        counter_rules = [r for r in self.rules if r in stream_counters.RULE_SPECS]
         try:
+            if self.lateness_ms is not None:
+                carry_max, prev_bound = previous_progress(spark, self.sink, batch_id)
+                routed = F.col("is_login") | F.col("is_auth") | F.col("is_access")
+                batch_max = unified.where(routed).agg(F.max("event_ms")).first()[0]
+                on_time = mark_late(unified, carry_max, self.lateness_ms).where(~F.col("late")).drop("late").persist()
             fam = presets.Families(unified)
             directory = tables.user_directory_scan(spark, self.tables_dir) \
                 if DIRECTORY_RULES & set(self.rules) else None
             watch = tables.watch_list_scan(spark, self.tables_dir) \
                 if WATCH_RULES & set(self.rules) or self.key_update_counts else None
             for rule in self.rules:
+                if rule in counter_rules:
+                    continue
                 rows = presets.rule_rows(rule, fam, directory, watch, self.tz)
                 self.sink.write(rule, rows.select(*monitor_columns(rule, rows)), batch_id)
             if self.key_update_counts:
-                counts = lookups.key_object_update_counts(fam.access, watch, self.tz)
+                source = presets.Families(on_time) if on_time is not None else fam
+                counts = lookups.key_object_update_counts(source.access, watch, self.tz)
                 self.sink.write(KEY_UPDATE_COUNTS, counts, batch_id)
             if self.lateness_ms is not None:
-                maxima = [m for m in (carry, batch_max) if m is not None]
+                maxima = [m for m in (carry_max, batch_max) if m is not None]
                 running = max(maxima) if maxima else None
-                self.sink.write(PROGRESS, spark.createDataFrame([(running,)], "max_event_ms bigint"), batch_id)
+                bound = prev_bound if running is None else running - self.lateness_ms
+                if prev_bound is not None and bound is not None:
+                    bound = max(bound, prev_bound)
+                if counter_rules:
+                    state = stream_counters.CounterState(self.sink)
+                    state.store_inputs(stream_counters.counter_inputs(presets.Families(on_time)), batch_id)
+                    self.finalise(spark, counter_rules, batch_id, prev_bound, bound)
+                self.sink.write(PROGRESS, spark.createDataFrame([(running, bound)], PROGRESS_SCHEMA), batch_id)
         finally:
             unified.unpersist()
+            if on_time is not None:
+                on_time.unpersist()
+
+    def finalise(self, spark: SparkSession, rules: list[str], batch_id: int, prev_bound: int | None,
+                 bound: int | None, flush: bool = False) -> None:
+        """Write the counter rules' rows that became final in this batch (all pending ones on flush)."""
+        state = stream_counters.CounterState(self.sink)
+        for rule in rules:
+            carry = state.carry(spark, rule, batch_id - 1)
+            if bound is None and not flush:
+                final = None
+                new_carry = carry
+            else:
+                final, new_carry = stream_counters.finalise_rule(spark, state, rule, prev_bound,
+                                                                 None if flush else bound, carry, self.tz)
+                final = final.select(*monitor_columns(rule, final))
+            if final is None:
+                final = spark.createDataFrame([], FINDING_SCHEMA)
+            self.sink.write(rule, final, batch_id)
+            self.sink.write(f"{stream_counters.CARRY}/{rule}", new_carry.select("user_id", "first_stamp",
+                                                                                "last_q_stamp"), batch_id)
+
+    def flush(self, spark: SparkSession) -> None:
+        """Finalise every pending counter row, as one more batch after the last one.
+
+        A later micro-batch of a resumed query takes the same batch id and
+        replaces these rows, finalising them again when they are due.
+        """
+        counter_rules = [r for r in self.rules if r in stream_counters.RULE_SPECS]
+        if not counter_rules:
+            return
+        progress = self.sink.read(spark, PROGRESS, PROGRESS_SCHEMA)
+        last = progress.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        _, prev_bound = previous_progress(spark, self.sink, last + 1)
+        self.finalise(spark, counter_rules, last + 1, prev_bound, None, flush=True)
 
 
 def monitor_columns(rule: str, rows: DataFrame) -> list:
@@ -125,13 +181,15 @@ def monitor_columns(rule: str, rows: DataFrame) -> list:
     tag = F.col("incident_tag") if "incident_tag" in rows.columns else F.lit(None).cast("string")
     user = F.col("user_id") if "user_id" in rows.columns else F.col("raw_user_id")
     extra = [F.col("hr_status")] if "hr_status" in rows.columns else []
-    return [F.col("msg_offset"), user.alias("user_id"), F.col("event_time"),
+    return [F.col("msg_offset"), F.col("log_id"), F.col("interface_no"), user.alias("user_id"), F.col("event_time"),
             F.col("is_violation").cast("int").alias("is_violation"), running.alias("running_count"),
             tag.alias("incident_tag"), *extra]
 
 
 FINDING_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
+    T.StructField("log_id", T.StringType()),
+    T.StructField("interface_no", T.StringType()),
     T.StructField("user_id", T.StringType()),
     T.StructField("event_time", T.TimestampType()),
     T.StructField("is_violation", T.IntegerType()),

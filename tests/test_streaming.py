@@ -60,6 +60,8 @@ def test_predicate_rules_equal_batch_rules(spark, split_topic, tmp_path):
 
 
 @pytest.mark.parametrize("job,rules", [
+    ("login_monitor", presets.LOGIN_RULES),
+    ("access_monitor", presets.ACCESS_RULES),
     ("authorization_monitor", presets.AUTHORIZATION_RULES),
     ("watch_list_monitor", presets.WATCH_LIST_RULES),
 ])
@@ -133,3 +135,27 @@ def test_findings_upsert_keeps_one_row_per_event_key(spark, split_topic, tmp_pat
     assert len(rows) == len(want)
     assert {(r.interface_no, r.log_id, r.ts_text): (r.msg_offset, r.is_violation, r.incident_tag)
             for r in rows} == want
+
+
+def test_user_counters_equal_batch_rules_over_on_time_rows(spark, split_topic, tmp_path):
+    tables_dir, _ = split_topic
+    got = _stream(split_topic, tmp_path, "streaming_user_counters", spark=spark, lateness_ms=3_600_000)
+    messages = tables.log_messages(spark, tables_dir).select("msg_offset", "arrival_time", "value")
+    unified = normalize.unify_log_fields(messages, with_optional=False)
+    late = quality.late_event_report(unified, 3_600_000).select("msg_offset")
+    on_time = unified.join(late, "msg_offset", "left_anti").drop("arrival_time")
+    want = presets.preset_findings(on_time.select("msg_offset", F.col("raw_log").alias("value")),
+                                   sorted(presets.COUNTER_RULES))
+    cols = ["rule", "msg_offset", "running_count", "is_violation", "incident_tag"]
+    assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_violation_counts_equal_batch_summary_by_hour(spark, split_topic, tmp_path):
+    tables_dir, _ = split_topic
+    got = _stream(split_topic, tmp_path, "streaming_violation_counts", spark=spark)
+    found = _batch_findings(spark, tables_dir, presets.all_preset_rules()).where(F.col("event_ms").isNotNull())
+    want = found.groupBy("rule", F.date_trunc("hour", F.timestamp_millis("event_ms")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("is_violation").cast("bigint").alias("violations"),
+        F.count_distinct(F.when(F.col("is_violation") == 1, F.col("user_id"))).alias("accounts"))
+    cols = ["rule", "hour", "events", "violations", "accounts"]
+    assert _rows(got, cols) == _rows(want, cols)
