@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # finished checkpoints are deleted once nothing refers to them
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -30,40 +34,33 @@ def build_session(master: str | None = None, app_name: str = "auditlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder that the session names for checkpoints.
 
-    Streaming checkpoints, findings tables and lineage cuts go under it, so
-    they survive the loss of any executor.  It comes from the session's
-    checkpoint directory (``SparkContext.setCheckpointDir`` or
-    ``spark.checkpoint.dir``); the jobs never invent a local folder.
+    Streaming checkpoints, findings tables and lineage cuts go under it, so they survive the loss of any
+    executor.  It comes from ``SparkContext.setCheckpointDir`` or ``spark.checkpoint.dir``.  Only a session that
+    runs in a single process gets a temporary folder if neither is set.
     """
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("No checkpoint directory is set: set spark.checkpoint.dir to a shared folder")
+        if not root and not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("No checkpoint directory is set: set spark.checkpoint.dir to a shared folder")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="auditlens-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it back.
 
-    Used where one intermediate result feeds two branches of a plan.  The
-    checkpoint is reliable (it survives executor loss) and keeps the
-    partitioning, so later aggregations on the same keys need no shuffle.
-    Without a checkpoint folder the plan is returned unchanged and Spark
-    recomputes the shared part.
+    Used where one intermediate result feeds two branches of a plan.  The checkpoint is reliable (it survives
+    executor loss) and keeps the partitioning, so later aggregations on the same keys need no shuffle.  Streams
+    are returned unchanged.
     """
     if df.isStreaming:
         return df
-    try:
-        checkpoint_root(df.sparkSession)
-    except RuntimeError:
-        return df
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

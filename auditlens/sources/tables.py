@@ -40,21 +40,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed log topic: one row per delivered message.
 
-    Parsing the JSON is the heaviest per-row work of every job and runs in
-    the scan's tasks.  A large topic is split into many file splits; a small
-    one written as a single row group would be parsed by one task, so it is
-    spread over the cluster's cores first.
+    Parsing the JSON is the heaviest per-row work of every job and runs in the scan's tasks, so the topic
+    should be landed in files and row groups small enough to keep all cores busy.
     """
-    df = read_table(spark, tables_dir, "log_messages").select(*MESSAGE_SCHEMA.fieldNames())
-    return spread_small_scan(df)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return read_table(spark, tables_dir, "log_messages").select(*MESSAGE_SCHEMA.fieldNames())
 
 
 def user_directory_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
