@@ -4,7 +4,7 @@ Each task keeps an in-memory DuckDB database with the vocabulary and its merge t
 recursive query for all of them: token-position rows join the merge table, each word's leftmost pair of the lowest
 rank is contracted, and words without a pair are done.  Ids are decoded by an aggregation ordered by position.
 
-Texts repeat their words, so a task encodes and decodes each distinct word once.
+Texts repeat their words, so a worker encodes each distinct word once.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import duckdb
@@ -29,8 +30,11 @@ from auditlens.llm.words import pieces
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer words are merged one by one: the query's work on a word grows with the square of its length.
 LONG_BYTES = 256
-_MOST_REMEMBERED = 1_000_000
-_BATCH_BYTES = 16 << 20
+#: Words that a worker remembers, and words or tokens that one query reads; both bound memory only.
+_MOST_REMEMBERED = 700_000
+_QUERY_WORDS = 100_000
+_QUERY_TOKENS = 500_000
+_BATCH_BYTES = 8 << 20
 
 _MERGE = """
 WITH RECURSIVE steps AS (
@@ -47,6 +51,9 @@ SELECT word, list(token ORDER BY place) AS ids
 FROM (SELECT * FROM steps QUALIFY step = max(step) OVER (PARTITION BY word)) GROUP BY word ORDER BY word
 """
 
+#: White space behind a space, where a space need not begin a piece.
+_UNEVEN = re.compile(r" \s")
+
 _DECODE = "SELECT word, string_agg(hex, '' ORDER BY place) AS hex FROM tokens LEFT JOIN vocabulary USING (id) GROUP BY word ORDER BY word"
 
 
@@ -71,9 +78,8 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.split = ranks, regex.compile(PATTERN)
-        self.database = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "500MB"})
+        self.database = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "300MB"})
         self.spaced: dict[str, bytes] = {}
-        self.runs: dict[bytes, bytes] = {}
 
     def _load(self, name: str, **columns) -> None:
         self.database.register("given", pa.table(columns))
@@ -105,25 +111,30 @@ class Codec:
                     heapq.heappush(heap, (ranks[pair], left, len(pair)))
         return [ranks[parts[i]] for i in sorted(parts)]
 
-    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of each word; a word that is a token is that token."""
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word as little-endian unsigned 32-bit integers; a word that is a token is that token."""
         if not hasattr(self, "single"):
             self._prepare_merges()
-        out: list = [None] * len(words)
+        out = [b""] * len(words)
         rest = []
         for i, word in enumerate(words):
             if word in self.ranks:
-                out[i] = [self.ranks[word]]
+                out[i] = self.ranks[word].to_bytes(4, "little")
             elif len(word) > LONG_BYTES:
-                out[i] = self._merge_long(word)
+                out[i] = np.array(self._merge_long(word), "<u4").tobytes()
             else:
                 rest.append(i)
-        if rest:
-            word, place = _places([words[i] for i in rest])
-            self._load("bytes", word=word, place=place, token=self.single[np.frombuffer(b"".join(words[i] for i in rest), np.uint8)])
-            for i, ids in zip(rest, self.database.sql(_MERGE).to_arrow_table()["ids"].to_pylist()):
-                out[i] = ids
-        return [np.array(ids, "<u4") for ids in out]
+        for at in range(0, len(rest), _QUERY_WORDS):
+            part = rest[at:at + _QUERY_WORDS]
+            chosen = [words[i] for i in part]
+            word, place = _places(chosen)
+            self._load("bytes", word=word, place=place, token=self.single[np.frombuffer(b"".join(chosen), np.uint8)])
+            ids = self.database.sql(_MERGE).to_arrow_table()["ids"].combine_chunks()
+            ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
+            data, ends = ids.flatten().to_numpy().astype("<u4").tobytes(), (4 * np.cumsum(ids.value_lengths().to_numpy())).tolist()
+            for i, begin, end in zip(part, [0, *ends], ends):
+                out[i] = data[begin:end]
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers.
@@ -133,7 +144,7 @@ class Codec:
         """
         if len(self.spaced) > _MOST_REMEMBERED:
             self.spaced = {}
-        cuts = [regex.split(r" (?=\S)", t) if "  " in t or regex.search(r" \s|[\x1c-\x1f]", t) else t.split(" ") for t in texts]
+        cuts = [regex.split(r" (?=\S)", t) if "  " in t or _UNEVEN.search(t) else t.split(" ") for t in texts]
         ends = [c[-1] if t.endswith(" ") and len(c) > 1 and not c[-1] else None for c, t in zip(cuts, texts)]
         for i, end in enumerate(ends):  # a space that ends the text stands before nothing
             if end is not None:
@@ -142,31 +153,35 @@ class Codec:
         new = list(set().union(*(c[1:] for c in cuts)) - self.spaced.keys())
         split = [[p.encode() for p in self.split.findall(x)] for x in [*(" " + x for x in new), *firsts]]
         distinct = list({p for parts in split for p in parts})
-        ids = dict(zip(distinct, [x.tobytes() for x in self.encode_words(distinct)]))
+        ids = dict(zip(distinct, self.encode_words(distinct)))
         coded = [b"".join([ids[p] for p in parts]) for parts in split]
         self.spaced.update(zip(new, coded))
         first = dict(zip(firsts, coded[len(new):]))
         return [first[c[0]] + b"".join(map(self.spaced.__getitem__, c[1:])) for c in cuts]
 
     def decode(self, streams: list[bytes]) -> list[bytes]:
-        """Bytes of each stream of ids.  Streams are cut before tokens that begin with a space; distinct cuts are decoded."""
-        if not hasattr(self, "begins"):
-            self.begins = np.zeros(max(self.ranks.values()) + 1, bool)
-            self.begins[[rank for token, rank in self.ranks.items() if token[:1] == b" "]] = True
+        """Bytes of each stream of ids."""
+        if not hasattr(self, "decodes"):
             self._load("vocabulary", id=np.array(list(self.ranks.values()), np.uint32), hex=[token.hex() for token in self.ranks])
-        if len(self.runs) > _MOST_REMEMBERED:
-            self.runs = {}
-        cuts = []
-        for stream in streams:
-            at = [0, *(4 * np.flatnonzero(self.begins[np.frombuffer(stream, "<u4")])).tolist(), len(stream)]
-            cuts.append([stream[a:b] for a, b in zip(at, at[1:])])
-        new = [run for run in set().union(*cuts) - self.runs.keys() if run]
-        self.runs[b""] = b""
-        if new:
-            word, place = _places([np.frombuffer(run, "<u4") for run in new])
-            self._load("tokens", word=word, place=place, id=np.frombuffer(b"".join(new), "<u4"))
-            self.runs.update(zip(new, map(bytes.fromhex, self.database.sql(_DECODE).to_arrow_table()["hex"].to_pylist())))
-        return [b"".join(map(self.runs.__getitem__, c)) for c in cuts]
+            self.decodes = True
+        out, at = [b""] * len(streams), 0
+        while at < len(streams):
+            to, size = at, 0
+            while to < len(streams) and (to == at or size + len(streams[to]) <= 4 * _QUERY_TOKENS):
+                size, to = size + len(streams[to]), to + 1
+            word, place = _places([np.frombuffer(x, "<u4") for x in streams[at:to]])
+            self._load("tokens", word=word, place=place, id=np.frombuffer(b"".join(streams[at:to]), "<u4"))
+            for i, text in self.database.execute(_DECODE).fetchall():
+                out[at + i] = bytes.fromhex(text)
+            at = to
+        return out
+
+
+def _codec(held: dict) -> Codec:
+    """The worker's codec.  A Python worker keeps a broadcast value from task to task, and with it the words it knows."""
+    if "codec" not in held:
+        held["codec"] = Codec(held["ranks"])
+    return held["codec"]
 
 
 def encode_texts(documents: DataFrame, ranks_path: str | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -176,10 +191,10 @@ def encode_texts(documents: DataFrame, ranks_path: str | None = None, id: str =
     """
     rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     schema = T.StructType([rows.schema["id"], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
-    arrow, shared = to_arrow_schema(schema), documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks()))
+    arrow, shared = to_arrow_schema(schema), documents.sparkSession.sparkContext.broadcast({"ranks": read_ranks(ranks_path or default_ranks())})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = _codec(shared.value)
         for batch in pieces(batches, most_bytes=_BATCH_BYTES):
             ids = codec.encode([x or "" for x in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("id").cast(arrow[0].type), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], schema=arrow)
@@ -190,10 +205,10 @@ def encode_texts(documents: DataFrame, ranks_path: str | None = None, id: str =
 def decode_tokens(encoded: DataFrame, ranks_path: str | None = None, ids: str = "ids") -> DataFrame:
     """Replace the column `ids` by `decoded`, the bytes that the ids stand for; other columns stay.  Null has no bytes."""
     schema = T.StructType([*(f for f in encoded.schema if f.name != ids), T.StructField("decoded", T.BinaryType())])
-    arrow, shared = to_arrow_schema(schema), encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks()))
+    arrow, shared = to_arrow_schema(schema), encoded.sparkSession.sparkContext.broadcast({"ranks": read_ranks(ranks_path or default_ranks())})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = _codec(shared.value)
         for batch in pieces(batches, text=ids, most_bytes=2 * _BATCH_BYTES):
             decoded = codec.decode([x or b"" for x in batch.column(ids).to_pylist()])
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name).cast(f.type) for f in arrow if f.name != "decoded"), pa.array(decoded, pa.binary())], schema=arrow)
