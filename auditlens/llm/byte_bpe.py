@@ -31,10 +31,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Longer words are merged one by one: the query's work on a word grows with the square of its length.
 LONG_BYTES = 256
 #: Words that a worker remembers, and words or tokens that one query reads; both bound memory only.
-_MOST_REMEMBERED = 700_000
-_QUERY_WORDS = 100_000
-_QUERY_TOKENS = 500_000
-_BATCH_BYTES = 8 << 20
+_MOST_REMEMBERED = 450_000
+_QUERY_WORDS = 50_000
+_QUERY_TOKENS = 250_000
+_BATCH_BYTES = 6 << 20
 
 _MERGE = """
 WITH RECURSIVE steps AS (
