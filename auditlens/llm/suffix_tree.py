@@ -81,7 +81,7 @@ class _Counter:
         self.keys.append(keys)
         self.counts.append(counts)
         self.size += len(keys)
-        if self.size > 4_000_000:
+        if self.size > 2_000_000:
             self.sum()
 
     def sum(self) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +188,7 @@ def _word_places(rows: DataFrame, common: np.ndarray) -> DataFrame:
     arrow, shared = to_arrow_schema(schema), rows.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, most_bytes=16 << 20):
+        for batch in pieces(batches):
             words = find_words(batch.column("text"), NOT_SPACE)
             hashes, row = words.hashes().view(np.int64), words.rows()
             at = np.minimum(np.searchsorted(shared.value, hashes), max(len(shared.value) - 1, 0))

@@ -40,7 +40,7 @@ class _Powers:
 
     def upto(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < size:
-            size = max(1 << 20, 2 * size)
+            size = (size >> 20) + 1 << 20
             up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 2**64), np.uint64)
             up[0] = down[0] = 1
             self.up, self.down = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
