@@ -22,7 +22,7 @@ MAX_EVENT_MS = 253402300799999
 def event_ms_from_text(ts_text: Column) -> Column:
     """Epoch milliseconds as ``bigint``, or null when the text is not valid."""
     padded = F.when(F.length(ts_text).between(10, 12), F.rpad(ts_text, 13, "0")).otherwise(ts_text)
-    digits = padded.rlike("^[0-9]+$")
+    digits = padded.rlike(r"\A[0-9]+\z")
     ms = F.when(digits, padded.try_cast("bigint"))
     return F.when((ms >= 0) & (ms <= F.lit(MAX_EVENT_MS)), ms).cast("bigint")
 

@@ -16,7 +16,7 @@ def restore_quotes(text: Column) -> Column:
 
 def integer_or_null(text: Column, cast_to: str) -> Column:
     """'' gives 0, integer text its value, anything else null."""
-    parsed = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(cast_to))
+    parsed = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(cast_to))
     return F.when(text == "", F.lit(0).cast(cast_to)).otherwise(parsed)
 
 

@@ -105,7 +105,7 @@ def event_features(unified: DataFrame) -> DataFrame:
         category(F.lower(F.col("log_type"))).alias("log_kind"), category(F.col("user_type")).alias("account_kind"),
         (F.col("abnormal") != "").cast("double").alias("label"),
         F.hour(wall).cast("double").alias("hour"),
-        (F.dayofweek(wall) >= 6).cast("double").alias("weekend"),
+        F.dayofweek(wall).isin(1, 7).cast("double").alias("weekend"),
         ((F.hour(wall) < 9) | (F.hour(wall) >= 18)).cast("double").alias("off_hours"),
         F.log1p(F.greatest(F.coalesce(F.col("rows_affected"), F.lit(0)), F.lit(0)).cast("double")).alias("log_rows"),
         F.log1p(F.length("command").cast("double")).alias("log_command"),
