@@ -184,20 +184,23 @@ def _codec(held: dict) -> Codec:
     return held["codec"]
 
 
-def encode_texts(documents: DataFrame, ranks_path: str | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(documents: DataFrame, ranks_path: str | None = None, id: str = "doc_id", text: str = "text", with_decoded: bool = False) -> DataFrame:
     """`id, n_tokens, ids` of every row's whole text; `ids` holds little-endian unsigned 32-bit integers.
 
-    Null and empty texts have no tokens.  No special tokens are added or recognised.
+    Null and empty texts have no tokens.  No special tokens are added or recognised.  With `with_decoded`, the column
+    `decoded` holds the bytes that the ids decode to; one worker then does both, where `decode_tokens` starts a second.
     """
     rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    schema = T.StructType([rows.schema["id"], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
+    schema = T.StructType([rows.schema["id"], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()),
+                           *([T.StructField("decoded", T.BinaryType())] if with_decoded else [])])
     arrow, shared = to_arrow_schema(schema), documents.sparkSession.sparkContext.broadcast({"ranks": read_ranks(ranks_path or default_ranks())})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in pieces(batches, most_bytes=_BATCH_BYTES):
             ids = codec.encode([x or "" for x in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("id").cast(arrow[0].type), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], schema=arrow)
+            decoded = [pa.array(codec.decode(ids), pa.binary())] if with_decoded else []
+            yield pa.RecordBatch.from_arrays([batch.column("id").cast(arrow[0].type), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), *decoded], schema=arrow)
 
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id)
 
@@ -218,5 +221,5 @@ def decode_tokens(encoded: DataFrame, ranks_path: str | None = None, ids: str =
 
 def round_trip(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode every text, decode its ids, and return `doc_id, n_tokens` and digests of the ids and of the decoded bytes."""
-    encoded = encode_texts(documents, ranks_path).withColumn("ids_sha256", F.sha2("ids", 256))
-    return decode_tokens(encoded, ranks_path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = encode_texts(documents, ranks_path, with_decoded=True)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

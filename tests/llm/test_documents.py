@@ -90,6 +90,7 @@ def test_tokens_equal_tiktoken_and_decode_exactly(documents, texts):
     found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in encoded.collect()}
     assert found == {i: other.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in byte_bpe.decode_tokens(encoded).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    assert byte_bpe.encode_texts(documents, with_decoded=True).exceptAll(encoded.join(byte_bpe.decode_tokens(encoded).select("doc_id", "decoded"), "doc_id")).isEmpty()
     rng = random.Random(1)
     parts = ["a", "th", " ", "  ", "\n", "\t", "'s", "é", "1", "²", "!", "中", " ", "\x1c", "\x85", "😀", "\r\n", "A", "\x00", "tion"]
     mixed = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(3000)]
