@@ -38,17 +38,17 @@ _BATCH_BYTES = 6 << 20
 
 _MERGE = """
 WITH RECURSIVE steps AS (
-    SELECT word, place, token, lead(token) OVER w AS after, lag(place) OVER w AS before, 0 AS step
+    SELECT word, place, token, lead(place) OVER w AS next, lead(token) OVER w AS after, 0 AS step
     FROM bytes WINDOW w AS (PARTITION BY word ORDER BY place)
     UNION ALL
-    (WITH pairs AS MATERIALIZED (SELECT steps.*, merged FROM steps LEFT JOIN merges ON a = token AND b = after),
-          lowest AS MATERIALIZED (SELECT word, min(merged::BIGINT << 16 | place) AS best FROM pairs WHERE merged IS NOT NULL GROUP BY word)
-     SELECT word, place, token, lead(token) OVER w, lag(place) OVER w, step
-     FROM (SELECT pairs.word, place, CASE WHEN place = best & 65535 THEN (best >> 16)::INTEGER ELSE token END AS token, step + 1 AS step
-           FROM pairs JOIN lowest USING (word) WHERE before IS DISTINCT FROM best & 65535)
-     WINDOW w AS (PARTITION BY word ORDER BY place)))
-SELECT word, list(token ORDER BY place) AS ids
-FROM (SELECT * FROM steps QUALIFY step = max(step) OVER (PARTITION BY word)) GROUP BY word ORDER BY word
+    (WITH lowest AS (SELECT word, min((merged::BIGINT << 32) | (place << 16) | next) AS best FROM steps JOIN merges ON a = token AND b = after GROUP BY word),
+          pairs AS (SELECT word, (best >> 32)::INTEGER AS merged, ((best >> 16) & 65535)::INTEGER AS first, (best & 65535)::INTEGER AS second FROM lowest),
+          joined AS MATERIALIZED (SELECT pairs.*, next AS third, after AS behind FROM pairs JOIN steps ON steps.word = pairs.word AND place = second)
+     SELECT word, place, CASE WHEN place = first THEN merged ELSE token END, CASE WHEN place = first THEN third ELSE next END,
+            CASE WHEN place = first THEN behind WHEN next = first THEN merged ELSE after END, step + 1
+     FROM steps JOIN joined USING (word) WHERE place <> second)),
+kept AS MATERIALIZED (SELECT word, place, token, step FROM steps), last AS (SELECT word, max(step) AS step FROM kept GROUP BY word)
+SELECT word, list(token ORDER BY place) AS ids FROM kept JOIN last USING (word, step) GROUP BY word ORDER BY word
 """
 
 #: White space behind a space, where a space need not begin a piece.
