@@ -124,27 +124,26 @@ def findings_upsert(spark: SparkSession, tables_dir: str, run_dir: str | None =
 
 def login_monitor(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                   messages_path: str | None = None, max_files_per_trigger: int | None = None,
-                  tz: str = "UTC", flush: bool = True) -> DataFrame:
+                  tz: str = "UTC") -> DataFrame:
     """Login rules over the stream, counters included, one findings table per rule."""
     return _preset_monitor(spark, tables_dir, "login_monitor", presets.LOGIN_RULES, run_dir, messages_path,
-                           max_files_per_trigger, tz, flush=flush, lateness_ms=monitor.MONITOR_LATENESS_MS)
+                           max_files_per_trigger, tz)
 
 
 def access_monitor(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                    messages_path: str | None = None, max_files_per_trigger: int | None = None,
-                   tz: str = "UTC", flush: bool = True) -> DataFrame:
+                   tz: str = "UTC") -> DataFrame:
     """Data-access rules over the stream, counters included, one findings table per rule."""
     return _preset_monitor(spark, tables_dir, "access_monitor", presets.ACCESS_RULES, run_dir, messages_path,
-                           max_files_per_trigger, tz, flush=flush, lateness_ms=monitor.MONITOR_LATENESS_MS)
+                           max_files_per_trigger, tz)
 
 
 def audit_monitor(spark: SparkSession, tables_dir: str, preset: str = "login", run_dir: str | None = None,
                   messages_path: str | None = None, max_files_per_trigger: int | None = None,
-                  tz: str = "UTC", flush: bool = True) -> DataFrame:
+                  tz: str = "UTC") -> DataFrame:
     """A chosen preset of rules (login, authorization or access) over the stream."""
     return _preset_monitor(spark, tables_dir, f"audit_monitor_{preset}", presets.PRESETS[preset], run_dir,
-                           messages_path, max_files_per_trigger, tz, flush=flush,
-                           lateness_ms=monitor.MONITOR_LATENESS_MS)
+                           messages_path, max_files_per_trigger, tz)
 
 
 def streaming_user_counters(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -165,7 +164,7 @@ def streaming_violation_counts(spark: SparkSession, tables_dir: str, run_dir: st
     """Rows, violations and violating accounts per rule and UTC event hour over the three presets."""
     rules = presets.all_preset_rules()
     sink = _monitor_job(spark, tables_dir, "streaming_violation_counts", rules, run_dir, messages_path,
-                        max_files_per_trigger, tz, lateness_ms=monitor.MONITOR_LATENESS_MS)
+                        max_files_per_trigger, tz)
     found = monitor.read_findings(spark, sink, rules).where(F.col("event_time").isNotNull())
     hour = F.date_trunc("hour", F.col("event_time")).alias("hour")
     return found.groupBy("rule", hour).agg(

@@ -1,5 +1,10 @@
 """Counter rules on the log stream, exact whatever the micro-batches.
 
+There are two ways.  ``recount_rule`` keeps every row, however late: each
+micro-batch counts again what its rows may change.  ``finalise_rule`` serves
+jobs with an allowed lateness: late rows are left out, and a row is reported
+once, when its count is final.  The rest of this text is about the second.
+
 Rows are counted in event order per account, but they arrive out of order.
 A row that arrives within the allowed lateness may still precede rows
 already seen, so counts are only final for rows that no future on-time row
@@ -25,16 +30,18 @@ accounts would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlens.operators import counters
+from auditlens.session import materialize
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 INPUT = "_counter_input"
 CARRY = "_counter_carry"
+DAYS = "_counter_days"
 
 RULE_SPECS = {
     "daily_login_failures": ("login", None, counters.CounterSpec("calendar", counters.DAILY_LOGIN_FAILURES)),
@@ -63,9 +70,18 @@ CARRY_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("first_stamp", T.StringType()),
     T.StructField("last_q_stamp", T.StringType()),
 ])
+DAYS_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("day", T.LongType()),
+    T.StructField("first_stamp", T.StringType()), T.StructField("last_q_stamp", T.StringType()),
+])
 ORDER = ["event_ms", "log_id", "order_text", "msg_offset"]
 
 
+def _day(event_ms: Column) -> Column:
+    """UTC day of an event, counted from 1970."""
+    return F.floor(event_ms / F.lit(DAY_MS)).cast("bigint")
+
+
 def with_tz(spec: counters.CounterSpec, tz: str) -> counters.CounterSpec:
     return counters.CounterSpec(spec.mode, spec.threshold, spec.window_ms, spec.day_start_ms, tz)
 
@@ -76,7 +92,7 @@ def lookback_ms(spec: counters.CounterSpec) -> int:
 
 
 def counter_inputs(fam) -> dict[str, DataFrame]:
-    """On-time counter rows of one micro-batch per rule family."""
+    """Counter rows of one micro-batch per rule family."""
     logins = counters.login_counter_input(fam.logins).withColumn("action", F.col("action"))
     access = fam.access.where((F.lower(F.col("log_type")) == "sensitivelog")
                               & F.col("action").isin("select", "insert") & F.col("event_ms").isNotNull()) \
@@ -92,21 +108,84 @@ class CounterState:
 
     def store_inputs(self, inputs: dict[str, DataFrame], batch_id: int) -> None:
         for family, rows in inputs.items():
-            self.sink.write(f"{INPUT}/{family}", rows, batch_id)
+            self.sink.write(f"{INPUT}/{family}", rows.withColumn("event_day", _day(F.col("event_ms"))), batch_id,
+                            partition_by="event_day")
+
+    def added(self, spark: SparkSession, family: str, batch_id: int) -> DataFrame:
+        """Input rows that ``batch_id`` brought."""
+        return self.sink.read_batch(spark, f"{INPUT}/{family}", INPUT_SCHEMA, batch_id)
+
+    def days(self, spark: SparkSession, rule: str, batch_id: int) -> DataFrame:
+        """The rule's account days after ``batch_id``; each batch stores them whole, so only one is read."""
+        if batch_id < 0:
+            return spark.createDataFrame([], DAYS_SCHEMA)
+        return self.sink.read_batch(spark, f"{DAYS}/{rule}", DAYS_SCHEMA, batch_id)
 
     def rows_between(self, spark: SparkSession, family: str, start: int | None, end: int | None) -> DataFrame:
-        rows = self.sink.read(spark, f"{INPUT}/{family}", INPUT_SCHEMA).drop("batch_id")
+        stored = T.StructType([*INPUT_SCHEMA.fields, T.StructField("event_day", T.LongType())])
+        rows = self.sink.read(spark, f"{INPUT}/{family}", stored)
         if start is not None:
-            rows = rows.where(F.col("event_ms") >= F.lit(start))
+            rows = rows.where((F.col("event_day") >= F.lit(start // DAY_MS)) & (F.col("event_ms") >= F.lit(start)))
         if end is not None:
-            rows = rows.where(F.col("event_ms") < F.lit(end))
-        return rows
+            rows = rows.where((F.col("event_day") <= F.lit(end // DAY_MS)) & (F.col("event_ms") < F.lit(end)))
+        return rows.drop("batch_id", "event_day")
 
     def carry(self, spark: SparkSession, rule: str, batch_id: int) -> DataFrame:
         rows = self.sink.read(spark, f"{CARRY}/{rule}", CARRY_SCHEMA)
         return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
+def count_rows(data: DataFrame, action: str | None, spec: counters.CounterSpec) -> DataFrame:
+    """Counted rows of one rule with ``row_stamp`` and whether later rows may be tagged with it (``__q``)."""
+    if action is not None:
+        data = data.where(F.col("action") == action)
+    data = data.withColumns({"row_stamp": F.concat(F.col("ts_text"), F.lit("_"), F.col("interface_no")),
+                             "order_text": F.col("raw_log")})
+    hit = F.col("hit") == 1
+    qualifies = ~hit if spec.mode == "run" else (hit & (F.col("running_count") >= F.lit(spec.threshold)))
+    return counters.running_counts(data, spec).withColumn("__q", qualifies)
+
+
+def recount_rule(spark: SparkSession, state: CounterState, rule: str, batch_id: int,
+                 tz: str = "UTC") -> tuple[DataFrame | None, DataFrame]:
+    """Every row of ``rule`` that this micro-batch adds or may change, and the rule's account days after it.
+
+    A row, however late, can only change its account's rows of its own day and later.  These are counted again
+    from the stored input.  What earlier days pass on to a tag comes from the account days: one row per account
+    and UTC day with its first stamp and its latest qualifying stamp.
+    """
+    family, action, spec = RULE_SPECS[rule]
+    spec = with_tz(spec, tz)
+    added = state.added(spark, family, batch_id)
+    if action is not None:
+        added = added.where(F.col("action") == action)
+    changed = materialize(added.groupBy("user_id").agg(_day(F.min("event_ms")).alias("from_day")))
+    first_day = changed.agg(F.min("from_day")).first()[0]
+    earlier = state.days(spark, rule, batch_id - 1)
+    if first_day is None:
+        return None, earlier
+    data = state.rows_between(spark, family, first_day * DAY_MS - lookback_ms(spec), None).join(changed, "user_id") \
+        .where(F.col("event_ms") >= F.col("from_day") * DAY_MS - F.lit(lookback_ms(spec)))
+    rows = count_rows(data, action, spec).withColumn("day", _day(F.col("event_ms"))).where("day >= from_day")
+    stamp, order = F.when(F.col("__q"), F.col("row_stamp")), F.struct(*ORDER)
+    counted = rows.groupBy("user_id", "day").agg(
+        F.min_by("row_stamp", order).alias("first_stamp"),
+        F.max_by(stamp, F.when(F.col("__q"), order)).alias("last_q_stamp"))
+    kept = earlier.join(changed, "user_id", "left").where("from_day is null or day < from_day").drop("from_day")
+    days = materialize(kept.unionByName(counted))
+
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    passed_on = days.join(changed, "user_id", "left_semi").select(
+        "user_id", "day",
+        F.last("last_q_stamp", True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("__day_q"),
+        F.first("first_stamp").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("__first"))
+    before = Window.partitionBy("user_id", "day").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("__last_q", F.last(stamp, True).over(before)).join(passed_on, ["user_id", "day"])
+    tag = F.when(F.col("hit") == 1, F.coalesce("__last_q", "__day_q", "__first")).otherwise(F.lit(""))
+    return rows.withColumn("incident_tag", tag), days
+
+
 def finalise_rule(spark: SparkSession, state: CounterState, rule: str, prev_bound: int | None,
                   bound: int | None, carry: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
     """Final rows of ``rule`` with event time in ``[prev_bound, bound)`` and the next carry."""
@@ -114,21 +193,14 @@ def finalise_rule(spark: SparkSession, state: CounterState, rule: str, prev_boun
     spec = with_tz(spec, tz)
     start = None if prev_bound is None else prev_bound - lookback_ms(spec)
     data = state.rows_between(spark, family, start, bound)
-    if action is not None:
-        data = data.where(F.col("action") == action)
-    data = data.withColumns({"row_stamp": F.concat(F.col("ts_text"), F.lit("_"), F.col("interface_no")),
-                             "order_text": F.col("raw_log")})
-    counted = counters.running_counts(data, spec)
+    counted = count_rows(data, action, spec)
     if prev_bound is not None:
         counted = counted.where(F.col("event_ms") >= F.lit(prev_bound))
-    th = spec.threshold
-    hit = F.col("hit") == 1
-    qualifies = ~hit if spec.mode == "run" else (hit & (F.col("running_count") >= F.lit(th)))
+    hit, qualifies = F.col("hit") == 1, F.col("__q")
     # Only rows counted once remain: copies were dropped by the engine.
     ordered = Window.partitionBy("user_id").orderBy(*ORDER)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     rows = counted.withColumns({
-        "__q": qualifies,
         "__last_q": F.last(F.when(qualifies, F.col("row_stamp")), True).over(before),
         "__first": F.first("row_stamp").over(ordered.rowsBetween(Window.unboundedPreceding,
                                                                  Window.unboundedFollowing)),

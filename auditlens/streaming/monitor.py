@@ -47,9 +47,13 @@ class FindingsTables:
     def path(self, rule: str) -> str:
         return f"{self.root}/{rule}"
 
-    def write(self, rule: str, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rule: str, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
         """Replace the rows of ``batch_id`` in the rule's table; write errors propagate."""
-        rows.write.mode("overwrite").parquet(f"{self.path(rule)}/batch_id={int(batch_id)}")
+        rows.write.mode("overwrite").parquet(f"{self.path(rule)}/batch_id={int(batch_id)}", partitionBy=partition_by)
+
+    def read_batch(self, spark: SparkSession, rule: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """The rows that ``batch_id`` wrote; no other batch's files are listed."""
+        return spark.read.schema(schema).parquet(f"{self.path(rule)}/batch_id={int(batch_id)}").select(*schema.names)
 
     def read(self, spark: SparkSession, rule: str, schema: T.StructType) -> DataFrame:
         """The rule's table with ``batch_id``; empty when nothing was written yet."""
@@ -74,11 +78,6 @@ def previous_progress(spark: SparkSession, sink: FindingsTables, batch_id: int)
     return (None, None) if row is None else (row["max_event_ms"], row["bound"])
 
 
-# Lateness of the monitors' counter rules: longer than any delivery delay, so
-# their counts equal the batch rules over every row.
-MONITOR_LATENESS_MS = 4 * 86_400_000
-
-
 def mark_late(unified: DataFrame, carry_ms: int | None, lateness_ms: int) -> DataFrame:
     """Add ``late``: the event time trails the largest earlier routed event time by more than the lateness."""
     late = quality.late_event_report(unified, lateness_ms, carry_ms=carry_ms).select("msg_offset", F.lit(True).alias("late"))
@@ -134,11 +133,23 @@ class RuleMonitor:
                     state.store_inputs(stream_counters.counter_inputs(presets.Families(on_time)), batch_id)
                     self.finalise(spark, counter_rules, batch_id, prev_bound, bound)
                 self.sink.write(PROGRESS, spark.createDataFrame([(running, bound)], PROGRESS_SCHEMA), batch_id)
+            elif counter_rules:
+                self.recount(spark, counter_rules, fam, batch_id)
         finally:
             unified.unpersist()
             if on_time is not None:
                 on_time.unpersist()
 
+    def recount(self, spark: SparkSession, rules: list[str], fam: presets.Families, batch_id: int) -> None:
+        """Write the counter rules' rows that this batch adds or changes; ``read_findings`` takes the latest."""
+        state = stream_counters.CounterState(self.sink)
+        state.store_inputs(stream_counters.counter_inputs(fam), batch_id)
+        for rule in rules:
+            rows, days = stream_counters.recount_rule(spark, state, rule, batch_id, self.tz)
+            found = spark.createDataFrame([], FINDING_SCHEMA) if rows is None else rows.select(*monitor_columns(rule, rows))
+            self.sink.write(rule, found, batch_id)
+            self.sink.write(f"{stream_counters.DAYS}/{rule}", days, batch_id)
+
     def finalise(self, spark: SparkSession, rules: list[str], batch_id: int, prev_bound: int | None,
                  bound: int | None, flush: bool = False) -> None:
         """Write the counter rules' rows that became final in this batch (all pending ones on flush)."""
@@ -165,7 +176,7 @@ class RuleMonitor:
         replaces these rows, finalising them again when they are due.
         """
         counter_rules = [r for r in self.rules if r in stream_counters.RULE_SPECS]
-        if not counter_rules:
+        if not counter_rules or self.lateness_ms is None:
             return
         progress = self.sink.read(spark, PROGRESS, PROGRESS_SCHEMA)
         last = progress.agg(F.max("batch_id")).first()[0]
@@ -206,14 +217,17 @@ KEY_UPDATE_SCHEMA = T.StructType([
 
 
 def read_findings(spark: SparkSession, sink_root: str, rules: list[str]) -> DataFrame:
-    """Union of the rules' tables in the common monitor shape."""
-    sink = FindingsTables(sink_root)
-    parts = [sink.read(spark, r, FINDING_SCHEMA).select(F.lit(r).alias("rule"), *FINDING_SCHEMA.fieldNames(),
-                                                         "batch_id")
-             for r in rules]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Union of the rules' tables in the common monitor shape.
+
+    A counter rule's row may have been counted again in a later batch; the latest count holds.
+    """
+    sink, out = FindingsTables(sink_root), None
+    for rule in rules:
+        rows = sink.read(spark, rule, FINDING_SCHEMA).select(*FINDING_SCHEMA.fieldNames(), "batch_id")
+        if rule in stream_counters.RULE_SPECS:
+            rows = rows.groupBy("msg_offset").agg(F.max_by(F.struct(*rows.columns), "batch_id").alias("row")).select("row.*")
+        rows = rows.select(F.lit(rule).alias("rule"), "*")
+        out = rows if out is None else out.unionByName(rows)
     return out
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auditlens.operators import lookups, normalize, quality
 from auditlens.plans import batch, presets, streams
 from auditlens.sources import tables
+from messages import login, write_tables
 from sql_compare import as_multiset
 
 PARTS = 5
@@ -73,6 +74,28 @@ def test_monitors_equal_batch_rules(spark, split_topic, tmp_path, job, rules):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_login_monitor_recounts_when_rows_arrive_days_late(spark, tmp_path):
+    """Login failures delivered 6 and 60 days late, after a restart, change the counts and tags of later rows."""
+    burst = [login("ann", f"2026-05-20T10:{m:02d}:00") for m in range(12)]
+    batches = [
+        [login("ann", "2026-04-01T09:00:00"), login("bob", "2026-05-20T09:00:00", "success"), *burst[:5]],
+        [*burst[6:], login("ann", "2026-05-26T08:00:00"), login("bob", "2026-05-26T08:00:00")],
+        [burst[5], login("ann", "2026-03-27T09:00:00"), burst[7], login("bob", "2026-03-27T08:00:00")],
+    ]
+    tables_dir, topic, run_dir = str(tmp_path / "tables"), str(tmp_path / "topic"), str(tmp_path / "run")
+    write_tables(spark, tables_dir, [m for b in batches for m in b])
+    messages, start = tables.log_messages(spark, tables_dir), 0
+    for i, rows in enumerate(batches):
+        messages.where(F.col("msg_offset").between(start, start + len(rows) - 1)).coalesce(1).write.parquet(f"{topic}/part={i}")
+        start += len(rows)
+    want = _batch_findings(spark, tables_dir, presets.LOGIN_RULES)
+    cols = ["rule", "msg_offset", "is_violation", "running_count", "incident_tag"]
+    for parts in ("[0-1]", "[0-2]"):
+        got = streams.login_monitor(spark, tables_dir, run_dir=run_dir, messages_path=f"{topic}/part={parts}",
+                                    max_files_per_trigger=1)
+    assert _rows(got, cols) == _rows(want, cols)
+
+
 def test_departed_user_login_stream_equals_batch(spark, split_topic, tmp_path):
     tables_dir, _ = split_topic
     got = _stream(split_topic, tmp_path, "streaming_departed_user_login", spark=spark)
