@@ -63,6 +63,14 @@ UNIFIED_COLUMNS = COMMON_COLUMNS + [
 FAMILY_COLUMNS = ["is_login", "is_auth", "is_access"]
 
 
+def whole_json(text: Column) -> Column:
+    """The text if it is one whole JSON value, else null.
+
+    ``json_tuple`` stops at the end of the first object, so it would accept any text behind it.
+    """
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, text)
+
+
 def _expand(df: DataFrame, text: Column, container: str, keys: dict[str, list[str]]) -> DataFrame:
     """Add the raw ``json_tuple`` outputs of one container."""
     return df.select("*", json_tuple_columns(text, container, keys))
@@ -102,14 +110,14 @@ def unify_log_fields(messages: DataFrame, with_optional: bool = True, keep_conta
     ``CONTAINER_COLUMNS``.
     """
     keep = messages.columns
-    df = _expand(messages, F.col("value"), "root", ROOT_KEYS)
+    df = _expand(messages.withColumn("__text", whole_json(F.col("value"))), F.col("__text"), "root", ROOT_KEYS)
     any_root = F.lit(False)
     for name in spellings(ROOT_KEYS):
         any_root = any_root | F.col(tuple_alias("root", name)).isNotNull()
     # json_tuple yields a row only when the root object parsed; when no known
     # key was found, a second (rare) parse tells an object from malformed text.
-    json_ok = F.when(F.col("value").isNull(), F.lit(False)).when(any_root, F.lit(True)) \
-        .otherwise(F.json_object_keys(F.col("value")).isNotNull())
+    json_ok = F.when(F.col("__text").isNull(), F.lit(False)).when(any_root, F.lit(True)) \
+        .otherwise(F.json_object_keys(F.col("__text")).isNotNull())
     df = df.withColumn("json_ok", json_ok)
     df = _pick(df, "root", ROOT_KEYS, {"base": "__base", "operation": "__operation", "optional": "__optional"})
 
