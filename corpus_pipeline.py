@@ -19,8 +19,13 @@ from auditlens.session import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter."""
-    rejected = predict_language(docs, learn_languages(docs)).where(F.col("lang_pred") == UNDETERMINED)
+    """Drop documents without a recognisable language: null texts and texts without a letter.
+
+    If no document has a label to learn languages from, the text alone decides.
+    """
+    model = learn_languages(docs)
+    rejected = (predict_language(docs, model).where(F.col("lang_pred") == UNDETERMINED) if model[0] else
+                docs.where(F.col("text").isNull() | ~F.col("text").rlike(r"\p{L}")))
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -185,3 +185,11 @@ def test_pipeline_runs_over_the_smallest_tables(spark):
     given, tokens = spark.read.parquet(f"{folder}/documents.parquet"), corpus_pipeline.run(spark, folder)
     assert tokens.columns == ["doc_id", "n_tokens", "ids"]
     assert 0.8 * given.count() < tokens.count() < given.count()
+
+
+def test_documents_without_any_language_label_stay(spark):
+    import corpus_pipeline
+
+    texts = ["plain words", "É", "中文", None, "", "12 .. 34", "😀"]
+    documents = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, documents, "").collect()} == {0, 1, 2}
