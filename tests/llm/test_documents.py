@@ -178,6 +178,20 @@ def test_repeated_passages_are_cut_and_clean_texts_stay(spark):
     assert passages.repeated_passages(documents.where("false")).count() == 0
 
 
+def test_near_copies_within_a_large_family_of_forms_are_linked(spark):
+    rng = random.Random(6)
+    form, rows = made_up_text(rng, 60).split(), []
+    for i in range(400):  # forms differ in two words, which leaves them less similar than asked for; each has one near copy
+        filled = [*form[:15], f"name{i}", *form[16:40], f"town{i}", *form[41:]]
+        rows += [(2 * i, " ".join(filled)), (2 * i + 1, " ".join([*filled[:-1], "end"]))]
+    documents = spark.createDataFrame(rows, "id long, text string")
+    units = passages.text_units(documents).where("bands is not null").cache()
+    place = {r["content"]: r["id"] for r in units.collect()}
+    links = {frozenset((place[r["a"]], place[r["b"]])) for r in passages.similar_paragraphs(documents, units).collect()}
+    assert links <= {frozenset((2 * i, 2 * i + 1)) for i in range(400)}
+    assert len(links) >= passages.RECALL * 400
+
+
 def test_pipeline_runs_over_the_smallest_tables(spark):
     import corpus_pipeline
 
