@@ -178,6 +178,22 @@ def test_repeated_passages_are_cut_and_clean_texts_stay(spark):
     assert passages.repeated_passages(documents.where("false")).count() == 0
 
 
+def test_edited_passages_within_long_lines_are_cut_whole(spark):
+    rng = random.Random(8)
+    rows, places = [], {}
+    for i in range(100):  # every second passage has one changed word in the middle
+        passage, before = made_up_text(rng, 60).split(), rng.randint(20, 90)
+        edited = [*passage[:30], "other", *passage[31:]] if i % 2 else passage
+        rows += [(i, f"{made_up_text(rng, 70)} {' '.join(passage)} {made_up_text(rng, 50)}"),
+                 (1000 + i, f"{made_up_text(rng, before)} {' '.join(edited)} {made_up_text(rng, 40)}")]
+        places[1000 + i] = (before, 60, i)
+    rows.append((5000, " ".join(["again and"] * 200)))
+    found = {r["doc_id"]: (r["first_word"], r["n_words"], r["kept_id"]) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found.pop(5000, None)
+    assert found.keys() <= places.keys()
+    assert sum(found.get(i) == place for i, place in places.items()) >= 97
+
+
 def test_near_copies_within_a_large_family_of_forms_are_linked(spark):
     rng = random.Random(6)
     form, rows = made_up_text(rng, 60).split(), []
