@@ -1,8 +1,9 @@
 """Find licence statements in texts with ordered signature rules.
 
-A rule is a pair of patterns round a keyword: one for the words before it, one for the words after it.  Only texts that
-hold a keyword are cut into words, and each keyword is tried with its own rules.  Detections that lie within a longer
-one are suppressed; of equal ones, the rule that stands first stays.
+Rules cover statements that name a licence, and the wording of common licence texts and notices.  A rule is a pair of
+patterns round a keyword: one for the words before it, one for the words after it.  Only texts that hold a keyword are
+cut into words, and each keyword is tried with its own rules.  Detections that lie within a longer one are suppressed;
+of equal ones, the rule that stands first stays.
 """
 
 from __future__ import annotations
@@ -84,18 +85,49 @@ FORMS = [
     ("licensed", "", " (under|with) (the )?(terms of the )?NAME( licen[sc]e)?"),
     ("released", "", " under (the )?(terms of the )?NAME( licen[sc]e)?"),
     ("distributed", "", " under (the )?(terms of the )?NAME( licen[sc]e)?"),
+    ("available", "", " under (the )?(terms of the )?NAME( licen[sc]e)?"),
+    ("licensed", "NAME ", ""),
     ("license", "(the )?NAME ", "( version \\d( \\d)?| v ?\\d( \\d)?)?"),
     ("licence", "(the )?NAME ", "( version \\d( \\d)?| v ?\\d( \\d)?)?"),
 ]
+#: Families named like software, which something can be available under without being licensed so.
+SOFTWARE = {"elastic", "libpng", "openssl", "perl", "php", "postgresql", "python", "ruby", "vim", "zlib"}
+#: Wording of licence texts and notices that need not name the licence: label, keyword, words before it, words after it.
+WORDING = [
+    ("mit", "permission", "", " is hereby granted free of charge to any person obtaining a copy( of this software( and associated documentation files)?)?"),
+    ("mit", "permission", "the above copyright notice and this ", " notice shall be included in all copies or substantial portions of the software"),
+    ("isc", "permission", "", " to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "", " and use in source and binary forms with or without modification are permitted( provided that the following conditions are met)?"),
+    ("bsd", "redistributions", "", " (of source code must retain|in binary form must reproduce) the above copyright notice( this list of conditions and the following disclaimer)?"),
+    ("bsd-3-clause", "endorse", "may be used to ", " or promote products derived from this software"),
+    ("bsd-4-clause", "advertising", "all ", " materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("zlib", "warranty", "this software is provided as is without any express or implied ", " in no event will the authors be held liable"),
+    ("zlib", "misrepresented", "the origin of this software must not be ", "( you must not claim that you wrote the original software)?"),
+    ("gpl", "redistribute", "(this program|it) is free software you can ", " it and or modify it under the terms of the gnu general public"),
+    ("lgpl", "redistribute", "(this library|it) is free software you can ", " it and or modify it under the terms of the gnu (lesser|library) general public"),
+    ("agpl-3.0", "redistribute", "(this program|it) is free software you can ", " it and or modify it under the terms of the gnu affero general public"),
+    ("mpl-2.0", "source", "this ", " code form is subject to the terms of the mozilla public license v 2 0"),
+    ("boost", "permission", "", " is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("ofl", "permission", "", " is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("unlicense", "unencumbered", "this is free and ", " software released into the public domain"),
+    ("postgresql", "permission", "", " to use copy modify and distribute this software and its documentation for any purpose without fee"),
+    ("cc0-1.0", "waived", "has ", " all copyright and related or neighboring rights"),
+]
 #: Most words that a rule reads on either side of its keyword.
-REACH = 16
+REACH = 24
+#: Creative Commons licences are often given by their short name alone, which begins with one of these words.
+SHORT_NAMES = [(label, keyword, after) for keyword, parts in (("cc", [
+    ("cc-by-nc-nd", " by nc nd"), ("cc-by-nc-sa", " by nc sa"), ("cc-by-nc", " by nc"), ("cc-by-nd", " by nd"), ("cc-by-sa", " by sa"), ("cc-by", " by")]),
+    ("cc0", [("cc0-1.0", "")])) for label, after in parts]
 _OTHER = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def signature_rules() -> list[tuple[str, str, str, str]]:
     """`label, keyword, before, after` of every rule, the first ones first; anchored at the keyword."""
-    return [(label, keyword, f"(^| )({before.replace('NAME', name)})$", f"^({after.replace('NAME', name)})(?= |$)")
-            for keyword, before, after in FORMS for label, name in FAMILIES]
+    named = [(label, keyword, before.replace("NAME", name), after.replace("NAME", name)) for keyword, before, after in FORMS for label, name in FAMILIES
+             if keyword != "available" or label not in SOFTWARE]
+    short = [(label, keyword, "", f"{after}( \\d \\d)?( international| universal)?") for label, keyword, after in SHORT_NAMES]
+    return [(label, keyword, f"(^| )({before})$", f"^({after})(?= |$)") for label, keyword, before, after in named + WORDING + short]
 
 
 def _words(text: Column) -> Column:
@@ -110,7 +142,7 @@ def find_licenses(documents: DataFrame, id: str = "doc_id", text: str = "text")
     rule, label` for the signature rules that hold after suppression.  Words count from 0.  Null and empty texts have
     no words and empty lists.  Rows are never joined or regrouped, so repeated rows and ids stay as they are.
     """
-    keywords = sorted({keyword for keyword, *_ in FORMS})
+    keywords = sorted({keyword for _, keyword, *_ in signature_rules()})
     rules = F.array(*[F.struct(F.lit(i).alias("rule"), *[F.lit(x).alias(n) for n, x in zip(("label", "keyword", "before", "after"), rule)])
                       for i, rule in enumerate(signature_rules())])
     gate = F.col("joined").rlike(f"(^| )({'|'.join(keywords)})( |$)")

@@ -149,6 +149,21 @@ def test_base_phrases_and_suppressed_licenses(spark):
     assert rows[2]["labels"] == "mpl-2.0" and all(0 <= r["score"] <= 1 for r in rows.values())
 
 
+def test_licenses_are_found_by_the_wording_of_their_texts(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that",
+        "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages",
+        "boost": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "apache-2.0": "The code is available under Apache 2.0.", "mit ": "An MIT-licensed tool", "cc-by-sa": "Photo: CC BY-SA 4.0", "cc0-1.0": "Data: CC0",
+        "": "He gave permission to use the source; by the way, no warranty is available under Python 3. All rights reserved.",
+    }
+    found = licenses.license_report(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in found} == {label: label.strip() for label in texts}
+
+
 def test_sample_collisions_estimate_weighted_similarity(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(60)]
