@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlens.llm import byte_bpe, conversations, decontaminate, language, licenses, passages, simhash, suffix_tree, url_rules
+from auditlens.llm import (byte_bpe, conversations, decontaminate, divergence, fill_in_middle, language, licenses, passages, simhash, suffix_tree, toxicity,
+                           url_rules)
 
 #: Which sites may be crawled: action, and host with the beginning of the path.
 SITE_RULES = [
@@ -63,3 +64,18 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rendered_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chat text of all conversations that are no snapshot of a longer one."""
     return conversations.render_conversations(_table(spark, tables_dir, "conversations"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words, and which words tell them apart."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, and which ones the model has not learned from."""
+    return toxicity.held_out_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def fill_in_middle_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document rearranged for fill-in-the-middle training, and of the text restored from it."""
+    return fill_in_middle.round_trip(_table(spark, tables_dir, "documents"))
