@@ -35,6 +35,8 @@ CLASSIFIERS = 4
 LEARN_CHARS = 50_000
 
 FEATURE_BITS = 22
+#: Texts are read in steps of so many bytes, or one longer text.
+STEP_BYTES = 1 << 20
 RUN_BYTES = (4, 6)
 #: A feature is used if its counts in toxic and unlabelled texts differ by so much (log-likelihood ratio).
 LEAST_EVIDENCE = 20.0
@@ -85,13 +87,21 @@ def evidence(toxic: np.ndarray, other: np.ndarray, toxic_texts: int, other_texts
 
 def train(texts: pa.Array, toxic: np.ndarray, prior: float) -> ToxicityModel:
     """Minimise the non-negative risk over confirmed toxic and unlabelled texts."""
-    rows, features = text_features(find_words(texts, ALPHANUMERIC))
+    parts = list(pieces([pa.record_batch({"text": texts, "row": np.arange(len(texts))})], most_bytes=STEP_BYTES))
+    counts = np.zeros((2, 1 << FEATURE_BITS), np.int32)
+    for part in parts:
+        rows, features = text_features(find_words(part.column("text"), ALPHANUMERIC))
+        confirmed = toxic[part.column("row").to_numpy()][rows]
+        for side in (0, 1):
+            counts[side] += np.bincount(features[confirmed == side], minlength=1 << FEATURE_BITS).astype(np.int32)
     n_toxic, n_other = int(toxic.sum()), int((~toxic).sum())
-    used, column = np.unique(features, return_inverse=True)
-    counts = [np.bincount(column[toxic[rows] == side], minlength=len(used)) for side in (True, False)]
-    strong = evidence(*counts, n_toxic, n_other) >= LEAST_EVIDENCE
-    keep, number = strong[column], np.cumsum(strong) - 1
-    rows, column, used = rows[keep], number[column[keep]], used[strong]
+    used = np.flatnonzero(counts.sum(axis=0) > 1)
+    used = used[evidence(counts[1, used], counts[0, used], n_toxic, n_other) >= LEAST_EVIDENCE]
+    strong = np.zeros(1 << FEATURE_BITS, bool)
+    strong[used] = True
+    found = [text_features(find_words(part.column("text"), ALPHANUMERIC), strong) for part in parts]
+    rows = np.concatenate([part.column("row").to_numpy()[of] for part, (of, _) in zip(parts, found)])
+    column = np.searchsorted(used, np.concatenate([features for _, features in found]))
 
     weights, bias = np.zeros(len(used)), np.log(prior / (1 - prior))
     mean, square = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
@@ -156,7 +166,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, id: str =
         used = np.zeros(1 << FEATURE_BITS, bool)
         if model:
             used[model.features] = True
-        for batch in pieces(batches):
+        for batch in pieces(batches, most_bytes=STEP_BYTES):
             scores = np.zeros(batch.num_rows)
             if model:
                 of, features = text_features(find_words(batch.column("text"), ALPHANUMERIC), used)
