@@ -2,9 +2,7 @@
 
 The archive is read one calendar month at a time (the month predicate
 reaches the scan, so only that month's partitions are read).  Exports are
-plain projections of the normalised rows; ``write_month`` replaces exactly
-one month of an export or findings table, so a rerun for the same month
-replaces its rows and leaves other months alone.
+plain projections of the normalised rows.
 """
 
 from __future__ import annotations
@@ -54,9 +52,3 @@ def archive_rule_replay(fam: presets.Families, directory: DataFrame, tz: str = "
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def write_month(df: DataFrame, path: str, month_column: str = "export_month") -> None:
-    """Replace the months present in ``df`` in the table at ``path``, keeping other months."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(month_column).parquet(path))

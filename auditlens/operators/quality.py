@@ -108,10 +108,9 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
 
 def emit_once(messages: DataFrame) -> DataFrame:
     """One row per distinct message text: its first delivery."""
-    firsts = messages.where(F.col("value").isNotNull()).groupBy("value").agg(
-        F.min(F.struct("msg_offset", "arrival_time")).alias("first"))
-    return firsts.select(F.col("first.msg_offset").alias("msg_offset"), "value",
-                         F.col("first.arrival_time").alias("arrival_time"))
+    firsts = messages.where(F.col("value").isNotNull()).groupBy(F.unhex(F.sha2("value", 256))).agg(
+        F.min(F.struct("msg_offset", "arrival_time", "value")).alias("first"))
+    return firsts.select("first.msg_offset", "first.value", "first.arrival_time")
 
 
 def producer_arrival_lag(unified: DataFrame, late_ms: int = LATE_ARRIVAL_MS) -> DataFrame:

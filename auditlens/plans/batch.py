@@ -7,14 +7,19 @@ DataFrame with its documented columns.  The folder holds ``log_messages``,
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.event_time import local_fields
-from auditlens.operators import activity, counters, exports, graph, lookups, models, normalize, quality, reports, rules, sketches
-from auditlens.session import materialize
+from auditlens.operators import (activity, cases, counters, deliveries, exports, graph, lookups, models, normalize, quality, reports, rules, sketches,
+                                 tuning)
+from auditlens.session import materialize, run_folder
 from auditlens.plans import presets
 from auditlens.sources import tables
+from auditlens.sources.part_tables import PartTable
 
 RULE_COLUMNS = ["msg_offset", "log_id", "user_id", "interface_no", "event_time", "is_violation", "incident_tag"]
 
@@ -39,6 +44,13 @@ def _access(spark, tables_dir, with_optional=False):
     return normalize.normalize_access_logs(_messages(spark, tables_dir), with_optional=with_optional)
 
 
+def _stored(spark: SparkSession, name: str, part: str, rows: DataFrame, table_dir: str | None) -> DataFrame:
+    """Replace one part of an output table, by default a fresh one, and return that part as it is stored."""
+    table = PartTable(spark, table_dir or run_folder(spark, name))
+    table.replace(part, rows)
+    return table.read(rows.schema).where(F.col("part") == part).drop("part")
+
+
 # --- parsing and normalisation -------------------------------------------------
 
 def unify_log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,9 +314,9 @@ def _delivered(spark: SparkSession, tables_dir: str, with_optional: bool = True,
     return normalize.unify_log_fields(messages, with_optional=with_optional, keep_containers=keep_containers)
 
 
-def malformed_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that fail validation, with the reason."""
-    return quality.malformed_log_quarantine(_unified(spark, tables_dir))
+def malformed_log_quarantine(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Messages that fail validation, with the reason, as written to the quarantine table."""
+    return _stored(spark, "quarantine", "topic", quality.malformed_log_quarantine(_unified(spark, tables_dir)), table_dir)
 
 
 def parse_error_rate_by_interface(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,22 +417,69 @@ def _archive(spark: SparkSession, tables_dir: str, as_of: str, with_optional: bo
     return normalize.unify_log_fields(archived, with_optional=with_optional)
 
 
+def _month(as_of: str) -> str:
+    return f"{tables.previous_month(dt.date.fromisoformat(as_of))[0]:%Y-%m}"
+
+
 def monthly_access_export(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_AS_OF,
-                          tz: str = "UTC") -> DataFrame:
-    """Last month's sensitive-data logs in the audit export layout."""
+                          tz: str = "UTC", table_dir: str | None = None) -> DataFrame:
+    """Last month's sensitive-data logs in the audit export layout, as written to the export table.
+
+    Another run for the same month replaces it in ``table_dir``.
+    """
     fam = presets.Families(_archive(spark, tables_dir, as_of, with_optional=False))
-    return exports.monthly_access_export(fam.access, tz)
+    return _stored(spark, "access_export", _month(as_of), exports.monthly_access_export(fam.access, tz), table_dir)
 
 
 def monthly_authorization_export(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_AS_OF,
-                                 tz: str = "UTC") -> DataFrame:
-    """Last month's authorization logs in the user-authority layout."""
+                                 tz: str = "UTC", table_dir: str | None = None) -> DataFrame:
+    """Last month's authorization logs in the user-authority layout, as written to the export table.
+
+    Another run for the same month replaces it in ``table_dir``.
+    """
     fam = presets.Families(_archive(spark, tables_dir, as_of, with_optional=True))
-    return exports.monthly_authorization_export(fam.auths, tz)
+    return _stored(spark, "authorization_export", _month(as_of), exports.monthly_authorization_export(fam.auths, tz), table_dir)
 
 
 def archive_rule_replay(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_AS_OF,
-                        tz: str = "UTC") -> DataFrame:
-    """Stateless and lookup rules re-run over last month's archive."""
-    fam = presets.Families(materialize(_archive(spark, tables_dir, as_of, with_optional=False)))
-    return exports.archive_rule_replay(fam, tables.user_directory_scan(spark, tables_dir), tz)
+                        tz: str = "UTC", table_dir: str | None = None) -> DataFrame:
+    """Stateless and lookup rules re-run over last month's archive, as written to the table of archive findings.
+
+    Another run for the same month replaces it in ``table_dir``.
+    """
+    fam = presets.Families(materialize(presets.rule_inputs(_archive(spark, tables_dir, as_of, with_optional=False))))
+    found = exports.archive_rule_replay(fam, tables.user_directory_scan(spark, tables_dir), tz)
+    return _stored(spark, "archive_findings", _month(as_of), found, table_dir)
+
+
+# --- cases, deliveries and thresholds ---------------------------------------------------------
+
+def incident_cases(spark: SparkSession, tables_dir: str, gap_ms: int = cases.CASE_GAP_MS, tz: str = "UTC") -> DataFrame:
+    """Violations of all preset rules, joined into cases of one account each."""
+    unified = _unified(spark, tables_dir, with_optional=False).withColumn("text_digest", deliveries.text_digest(F.col("raw_log")))
+    fam, directory = presets.Families(materialize(presets.rule_inputs(unified))), tables.user_directory_scan(spark, tables_dir)
+    found = [presets.rule_rows(rule, fam, directory, tz=tz).where("is_violation = 1")
+             .select(F.lit(rule).alias("rule"), "text_digest", "user_id", "send_to", "event_ms") for rule in presets.all_preset_rules()]
+    return cases.incident_cases(reduce(DataFrame.unionByName, found), gap_ms)
+
+
+def threshold_impact(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """What each threshold rule would report at lower and higher thresholds."""
+    fam = presets.Families(materialize(presets.rule_inputs(_unified(spark, tables_dir, with_optional=False))))
+    return tuning.threshold_impact(fam.logins, fam.access, tz)
+
+
+def producer_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per producer and event hour, and the silent hours that follow."""
+    return deliveries.producer_hourly_volume(_unified(spark, tables_dir, with_optional=False))
+
+
+def archive_gap_report(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Logs per producer and day that the topic delivered and the archive holds.
+
+    Logs that the archive lacks are written to the table in ``table_dir``, each once.
+    """
+    archive = normalize.unify_log_fields(tables.read_table(spark, tables_dir, "log_archive").select("value"), with_optional=False)
+    compared = materialize(deliveries.compare_with_archive(_unified(spark, tables_dir, with_optional=False), archive))
+    _stored(spark, "missing_logs", "topic", deliveries.missing_logs(compared, _messages(spark, tables_dir)), table_dir)
+    return deliveries.archive_gap_report(compared)

@@ -34,6 +34,17 @@ COUNTER_RULES = {"daily_login_failures", "hourly_login_failures", "burst_login_f
 FINDING_COLUMNS = ["rule", "msg_offset", "user_id", "event_ms", "is_violation", "running_count", "incident_tag"]
 
 
+# Flat columns that the rules read.
+RULE_INPUTS = ["log_type", "interface_no", "raw_user_id", "user_id", "send_to", "ts_text", "event_ms", "event_time", "log_id", "abnormal",
+               "action", "raw_log", "result", "perm_before", "perm_after", "rows_affected", *normalize.FAMILY_COLUMNS]
+
+
+def rule_inputs(unified: DataFrame) -> DataFrame:
+    """Flattened messages without the columns that no rule reads; columns of the caller's own are kept."""
+    flat = {*normalize.UNIFIED_COLUMNS, "json_ok"} - set(RULE_INPUTS)
+    return unified.select(*[c for c in unified.columns if c not in flat])
+
+
 class Families:
     """The three family tables of one flattened source, cut from one parse."""
 
@@ -98,7 +109,7 @@ def as_findings(name: str, rows: DataFrame) -> DataFrame:
 def preset_findings(messages: DataFrame, rule_names: list[str], directory: DataFrame | None = None,
                     watch: DataFrame | None = None, tz: str = "UTC") -> DataFrame:
     """Union of the named rules' findings over ``messages`` (parsed once)."""
-    unified = materialize(normalize.unify_log_fields(messages, with_optional=False))
+    unified = materialize(rule_inputs(normalize.unify_log_fields(messages, with_optional=False)))
     fam = Families(unified)
     parts = [as_findings(n, rule_rows(n, fam, directory, watch, tz)) for n in rule_names]
     out = parts[0]

@@ -1,31 +1,11 @@
-"""Counter rules on the log stream, exact whatever the micro-batches.
-
-There are two ways.  ``recount_rule`` keeps every row, however late: each
-micro-batch counts again what its rows may change.  ``finalise_rule`` serves
-jobs with an allowed lateness: late rows are left out, and a row is reported
-once, when its count is final.  The rest of this text is about the second.
-
-Rows are counted in event order per account, but they arrive out of order.
-A row that arrives within the allowed lateness may still precede rows
-already seen, so counts are only final for rows that no future on-time row
-can precede: those older than the bound ``B = largest event time delivered
-so far - lateness``.  Every later on-time row has an event time of at least
-``B``.  Each micro-batch therefore
-
-1. stores its on-time counter rows in the rule family's input table;
-2. finalises the rows between the previous bound and the new one, running
-   the batch counter engine over them plus enough earlier rows (the
-   rule's window or counting period) to make their counts exact;
-3. gives each final row its incident tag: the latest earlier qualifying
-   row within the batch, else the per-account carry (latest qualifying
-   stamp and first stamp over everything finalised before), which is kept
-   as a small table with one row per account;
-4. writes the final rows to the rule's findings table for the batch id.
-
-Everything is written per batch id and replaced on retry, so a replayed
-batch reproduces the same rows.  When a run ends, ``flush`` finalises the
-rows still waiting for the bound, as an event-time timeout of quiet
-accounts would.
+"""Counter rules on the log stream, exact whatever the micro-batches and however late a row comes.
+
+Each micro-batch stores its counter rows and counts again, per account, the days that they may change: a row can only
+change its account's rows of its own day and later.  What earlier days pass on to an incident tag comes from the account
+days, a table with one row per account and UTC day: its first stamp and its latest qualifying stamp.  The work is joins
+and windows by account and time bucket, so a busy account is spread over many tasks.
+
+The tables are written batch by batch, so a replayed batch gives the same rows.
 """
 
 from __future__ import annotations
@@ -36,12 +16,10 @@ from pyspark.sql import types as T
 
 from auditlens.operators import counters
 from auditlens.session import materialize
+from auditlens.streaming.batch_tables import BatchTable
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
-INPUT = "_counter_input"
-CARRY = "_counter_carry"
-DAYS = "_counter_days"
 
 RULE_SPECS = {
     "daily_login_failures": ("login", None, counters.CounterSpec("calendar", counters.DAILY_LOGIN_FAILURES)),
@@ -56,8 +34,6 @@ RULE_SPECS = {
     "insert_burst": ("access", "insert", counters.CounterSpec(
         "trailing", counters.INSERT_BURST, counters.INSERT_WINDOW_MS)),
 }
-INPUT_COLUMNS = ["msg_offset", "user_id", "send_to", "event_ms", "event_time", "log_id", "raw_log", "ts_text",
-                 "interface_no", "action", "hit"]
 INPUT_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()), T.StructField("user_id", T.StringType()),
     T.StructField("send_to", T.StringType()), T.StructField("event_ms", T.LongType()),
@@ -66,10 +42,6 @@ INPUT_SCHEMA = T.StructType([
     T.StructField("interface_no", T.StringType()), T.StructField("action", T.StringType()),
     T.StructField("hit", T.IntegerType()),
 ])
-CARRY_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("first_stamp", T.StringType()),
-    T.StructField("last_q_stamp", T.StringType()),
-])
 DAYS_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("day", T.LongType()),
     T.StructField("first_stamp", T.StringType()), T.StructField("last_q_stamp", T.StringType()),
@@ -91,48 +63,23 @@ def lookback_ms(spec: counters.CounterSpec) -> int:
     return DAY_MS + 2 * HOUR_MS if spec.mode == "calendar" else 2 * spec.window_ms
 
 
-def counter_inputs(fam) -> dict[str, DataFrame]:
-    """Counter rows of one micro-batch per rule family."""
-    logins = counters.login_counter_input(fam.logins).withColumn("action", F.col("action"))
-    access = fam.access.where((F.lower(F.col("log_type")) == "sensitivelog")
-                              & F.col("action").isin("select", "insert") & F.col("event_ms").isNotNull()) \
-        .withColumns({"hit": F.lit(1), "send_to": F.col("send_to")})
-    return {"login": logins.select(*INPUT_COLUMNS), "access": access.select(*INPUT_COLUMNS)}
-
-
 class CounterState:
-    """Input and carry tables of the counter rules under one sink folder."""
-
-    def __init__(self, sink):
-        self.sink = sink
+    """The stored counter rows of each log family, and each rule's account days."""
 
-    def store_inputs(self, inputs: dict[str, DataFrame], batch_id: int) -> None:
-        for family, rows in inputs.items():
-            self.sink.write(f"{INPUT}/{family}", rows.withColumn("event_day", _day(F.col("event_ms"))), batch_id,
-                            partition_by="event_day")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
 
-    def added(self, spark: SparkSession, family: str, batch_id: int) -> DataFrame:
-        """Input rows that ``batch_id`` brought."""
-        return self.sink.read_batch(spark, f"{INPUT}/{family}", INPUT_SCHEMA, batch_id)
+    def inputs(self, family: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.root}/_counter_input/{family}", INPUT_SCHEMA, order="event_ms")
 
-    def days(self, spark: SparkSession, rule: str, batch_id: int) -> DataFrame:
-        """The rule's account days after ``batch_id``; each batch stores them whole, so only one is read."""
-        if batch_id < 0:
-            return spark.createDataFrame([], DAYS_SCHEMA)
-        return self.sink.read_batch(spark, f"{DAYS}/{rule}", DAYS_SCHEMA, batch_id)
+    def days(self, rule: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.root}/_counter_days/{rule}", DAYS_SCHEMA, keys=["user_id", "day"])
 
-    def rows_between(self, spark: SparkSession, family: str, start: int | None, end: int | None) -> DataFrame:
-        stored = T.StructType([*INPUT_SCHEMA.fields, T.StructField("event_day", T.LongType())])
-        rows = self.sink.read(spark, f"{INPUT}/{family}", stored)
-        if start is not None:
-            rows = rows.where((F.col("event_day") >= F.lit(start // DAY_MS)) & (F.col("event_ms") >= F.lit(start)))
-        if end is not None:
-            rows = rows.where((F.col("event_day") <= F.lit(end // DAY_MS)) & (F.col("event_ms") < F.lit(end)))
-        return rows.drop("batch_id", "event_day")
-
-    def carry(self, spark: SparkSession, rule: str, batch_id: int) -> DataFrame:
-        rows = self.sink.read(spark, f"{CARRY}/{rule}", CARRY_SCHEMA)
-        return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+    def store_inputs(self, fam, batch_id: int) -> None:
+        access = fam.access.where((F.lower(F.col("log_type")) == "sensitivelog") & F.col("action").isin("select", "insert")
+                                  & F.col("event_ms").isNotNull()).withColumn("hit", F.lit(1))
+        self.inputs("login").write(counters.login_counter_input(fam.logins), batch_id)
+        self.inputs("access").write(access, batch_id)
 
 
 def count_rows(data: DataFrame, action: str | None, spec: counters.CounterSpec) -> DataFrame:
@@ -146,36 +93,31 @@ def count_rows(data: DataFrame, action: str | None, spec: counters.CounterSpec)
     return counters.running_counts(data, spec).withColumn("__q", qualifies)
 
 
-def recount_rule(spark: SparkSession, state: CounterState, rule: str, batch_id: int,
-                 tz: str = "UTC") -> tuple[DataFrame | None, DataFrame]:
-    """Every row of ``rule`` that this micro-batch adds or may change, and the rule's account days after it.
-
-    A row, however late, can only change its account's rows of its own day and later.  These are counted again
-    from the stored input.  What earlier days pass on to a tag comes from the account days: one row per account
-    and UTC day with its first stamp and its latest qualifying stamp.
-    """
+def recount_rule(state: CounterState, rule: str, batch_id: int, tz: str = "UTC") -> DataFrame | None:
+    """Every row of ``rule`` that this micro-batch adds or may change; also stores the account days that changed."""
     family, action, spec = RULE_SPECS[rule]
     spec = with_tz(spec, tz)
-    added = state.added(spark, family, batch_id)
+    added = state.inputs(family).batch(batch_id)
     if action is not None:
         added = added.where(F.col("action") == action)
     changed = materialize(added.groupBy("user_id").agg(_day(F.min("event_ms")).alias("from_day")))
     first_day = changed.agg(F.min("from_day")).first()[0]
-    earlier = state.days(spark, rule, batch_id - 1)
     if first_day is None:
-        return None, earlier
-    data = state.rows_between(spark, family, first_day * DAY_MS - lookback_ms(spec), None).join(changed, "user_id") \
-        .where(F.col("event_ms") >= F.col("from_day") * DAY_MS - F.lit(lookback_ms(spec)))
+        state.days(rule).write(state.spark.createDataFrame([], DAYS_SCHEMA), batch_id)
+        return None
+    data = (state.inputs(family).upto(batch_id + 1).drop("batch_id")
+            .where(F.col("event_ms") >= first_day * DAY_MS - lookback_ms(spec)).join(changed, "user_id")
+            .where(F.col("event_ms") >= F.col("from_day") * DAY_MS - F.lit(lookback_ms(spec))))
     rows = count_rows(data, action, spec).withColumn("day", _day(F.col("event_ms"))).where("day >= from_day")
     stamp, order = F.when(F.col("__q"), F.col("row_stamp")), F.struct(*ORDER)
-    counted = rows.groupBy("user_id", "day").agg(
+    counted = materialize(rows.groupBy("user_id", "day").agg(
         F.min_by("row_stamp", order).alias("first_stamp"),
-        F.max_by(stamp, F.when(F.col("__q"), order)).alias("last_q_stamp"))
-    kept = earlier.join(changed, "user_id", "left").where("from_day is null or day < from_day").drop("from_day")
-    days = materialize(kept.unionByName(counted))
+        F.max_by(stamp, F.when(F.col("__q"), order)).alias("last_q_stamp")))
+    state.days(rule).write(counted, batch_id)
 
+    earlier = state.days(rule).upto(batch_id).drop("batch_id").join(changed, "user_id").where("day < from_day").drop("from_day")
     by_day = Window.partitionBy("user_id").orderBy("day")
-    passed_on = days.join(changed, "user_id", "left_semi").select(
+    passed_on = earlier.unionByName(counted).select(
         "user_id", "day",
         F.last("last_q_stamp", True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("__day_q"),
         F.first("first_stamp").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -183,37 +125,4 @@ def recount_rule(spark: SparkSession, state: CounterState, rule: str, batch_id:
     before = Window.partitionBy("user_id", "day").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("__last_q", F.last(stamp, True).over(before)).join(passed_on, ["user_id", "day"])
     tag = F.when(F.col("hit") == 1, F.coalesce("__last_q", "__day_q", "__first")).otherwise(F.lit(""))
-    return rows.withColumn("incident_tag", tag), days
-
-
-def finalise_rule(spark: SparkSession, state: CounterState, rule: str, prev_bound: int | None,
-                  bound: int | None, carry: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
-    """Final rows of ``rule`` with event time in ``[prev_bound, bound)`` and the next carry."""
-    family, action, spec = RULE_SPECS[rule]
-    spec = with_tz(spec, tz)
-    start = None if prev_bound is None else prev_bound - lookback_ms(spec)
-    data = state.rows_between(spark, family, start, bound)
-    counted = count_rows(data, action, spec)
-    if prev_bound is not None:
-        counted = counted.where(F.col("event_ms") >= F.lit(prev_bound))
-    hit, qualifies = F.col("hit") == 1, F.col("__q")
-    # Only rows counted once remain: copies were dropped by the engine.
-    ordered = Window.partitionBy("user_id").orderBy(*ORDER)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    rows = counted.withColumns({
-        "__last_q": F.last(F.when(qualifies, F.col("row_stamp")), True).over(before),
-        "__first": F.first("row_stamp").over(ordered.rowsBetween(Window.unboundedPreceding,
-                                                                 Window.unboundedFollowing)),
-    })
-    rows = rows.join(carry, "user_id", "left")
-    tag = F.when(hit, F.coalesce(F.col("__last_q"), F.col("last_q_stamp"), F.col("first_stamp"), F.col("__first"))) \
-        .otherwise(F.lit(""))
-    final = rows.withColumn("incident_tag", tag)
-    new_carry = final.groupBy("user_id").agg(
-        F.first("__first").alias("__b_first"),
-        F.max_by(F.when(F.col("__q"), F.col("row_stamp")),
-                 F.when(F.col("__q"), F.struct(*ORDER))).alias("__b_last_q"))
-    merged = carry.join(new_carry, "user_id", "full_outer").select(
-        "user_id", F.coalesce(F.col("first_stamp"), F.col("__b_first")).alias("first_stamp"),
-        F.coalesce(F.col("__b_last_q"), F.col("last_q_stamp")).alias("last_q_stamp"))
-    return final, merged
+    return rows.withColumn("incident_tag", tag)

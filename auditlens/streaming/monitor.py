@@ -3,23 +3,20 @@
 A monitor is a ``foreachBatch`` function.  For each micro-batch it
 
 1. flattens the messages once and keeps them cached for the batch;
-2. marks messages that arrive later than the allowed lateness behind the
-   largest event time delivered before them (exact, in delivery order:
-   within the batch by offset, across batches through the running maximum
-   stored with the previous batch's progress);
-3. re-reads the lookup tables, so directory and watch-list edits apply from
-   the next micro-batch on;
-4. writes each rule's rows to that rule's own table, into a partition named
-   by the batch id, replacing it.
-
-Replacing the batch's partition makes a retried or replayed batch rewrite
-the same rows instead of adding them, and the query checkpoint makes a
-restarted query resume at the first uncommitted batch, so each finding is
-stored exactly once.
+2. if a lateness is set, leaves out messages that arrive later than that behind the largest event time delivered before
+   them (exact, in delivery order: within the batch by offset, across batches through the running maximum stored with
+   the previous batch);
+3. re-reads the lookup tables, so directory and watch-list edits apply from the next micro-batch on;
+4. writes each rule's rows to that rule's own table.
+
+The tables replace the rows of a batch that is retried or replayed, and the query checkpoint makes a restarted query
+resume at the first uncommitted batch, so each finding is stored exactly once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,162 +25,139 @@ from auditlens.operators import lookups, normalize, quality
 from auditlens.plans import presets
 from auditlens.sources import tables
 from auditlens.streaming import counters as stream_counters
+from auditlens.streaming.batch_tables import BatchTable, latest_per_key
 
 PREDICATE_RULES = ["off_hours_login", "off_hours_authorization", "unchanged_permission_grant",
                    "large_result_query", "delete_operation", "ddl_operation", "api_call_audit"]
 DIRECTORY_RULES = {"departed_user_login", "non_directory_account"}
 WATCH_RULES = {"key_object_authorization", "db_os_user_change"}
-KEY_UPDATE_COUNTS = "key_object_update_counts"
-PROGRESS = "_progress"
 MONITOR_COLUMNS = ["rule", "msg_offset", "is_violation", "running_count", "incident_tag"]
+HOUR_MS = 3_600_000
 
+PROGRESS_SCHEMA = T.StructType([T.StructField("max_event_ms", T.LongType())])
+FINDING_SCHEMA = T.StructType([
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("log_id", T.StringType()),
+    T.StructField("interface_no", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("is_violation", T.IntegerType()),
+    T.StructField("running_count", T.LongType()),
+    T.StructField("incident_tag", T.StringType()),
+])
+DIRECTORY_FINDING_SCHEMA = T.StructType([*FINDING_SCHEMA.fields, T.StructField("hr_status", T.StringType())])
+UPDATE_KEY = ["raw_user_id", "local_second", "action"]
+UPDATE_COUNT_SCHEMA = T.StructType([*[T.StructField(name, T.StringType()) for name in UPDATE_KEY], T.StructField("count", T.LongType())])
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("rule", T.StringType()),
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("events", T.LongType()),
+    T.StructField("violations", T.LongType()),
+    T.StructField("accounts", T.LongType()),
+])
+UPSERT_KEY = ["rule", "interface_no", "log_id", "ts_text"]
+UPSERT_SCHEMA = T.StructType([
+    *[T.StructField(name, T.StringType()) for name in UPSERT_KEY],
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("is_violation", T.IntegerType()),
+    T.StructField("incident_tag", T.StringType()),
+])
 
-class FindingsTables:
-    """One Parquet table per rule under ``root``, one partition per batch id."""
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+def findings_table(spark: SparkSession, root: str, rule: str) -> BatchTable:
+    """A rule's findings.  Later batches may count a row of a counter rule again; the latest count holds."""
+    schema = DIRECTORY_FINDING_SCHEMA if rule == "departed_user_login" else FINDING_SCHEMA
+    return BatchTable(spark, f"{root}/{rule}", schema, keys=["msg_offset"] if rule in presets.COUNTER_RULES else None)
 
-    def path(self, rule: str) -> str:
-        return f"{self.root}/{rule}"
 
-    def write(self, rule: str, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
-        """Replace the rows of ``batch_id`` in the rule's table; write errors propagate."""
-        rows.write.mode("overwrite").parquet(f"{self.path(rule)}/batch_id={int(batch_id)}", partitionBy=partition_by)
+def update_counts_table(spark: SparkSession, root: str) -> BatchTable:
+    """Key-object updates per account, local second and action."""
+    return BatchTable(spark, f"{root}/key_object_update_counts", UPDATE_COUNT_SCHEMA, keys=UPDATE_KEY)
 
-    def read_batch(self, spark: SparkSession, rule: str, schema: T.StructType, batch_id: int) -> DataFrame:
-        """The rows that ``batch_id`` wrote; no other batch's files are listed."""
-        return spark.read.schema(schema).parquet(f"{self.path(rule)}/batch_id={int(batch_id)}").select(*schema.names)
 
-    def read(self, spark: SparkSession, rule: str, schema: T.StructType) -> DataFrame:
-        """The rule's table with ``batch_id``; empty when nothing was written yet."""
-        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-        try:
-            return spark.read.schema(full).option("basePath", self.path(rule)).parquet(f"{self.path(rule)}/batch_id=*")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return spark.createDataFrame([], full)
-            raise
+def hourly_table(spark: SparkSession, root: str) -> BatchTable:
+    """Findings, violations and violating accounts per rule and hour."""
+    return BatchTable(spark, f"{root}/hourly_counts", HOURLY_SCHEMA, keys=["rule", "hour"])
 
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_event_ms", T.LongType()), T.StructField("bound", T.LongType())])
+def current_table(spark: SparkSession, root: str, rule: str) -> BatchTable:
+    """A rule's findings with one row per log event."""
+    return BatchTable(spark, f"{root}/{rule}_current", UPSERT_SCHEMA, keys=UPSERT_KEY)
 
 
-def previous_progress(spark: SparkSession, sink: FindingsTables, batch_id: int) -> tuple[int | None, int | None]:
-    """Largest routed event time delivered before ``batch_id``, and the counters' bound then."""
-    if batch_id == 0:
-        return None, None
-    progress = sink.read(spark, PROGRESS, PROGRESS_SCHEMA)
-    row = progress.where(F.col("batch_id") == batch_id - 1).first()
-    return (None, None) if row is None else (row["max_event_ms"], row["bound"])
+class OnTime:
+    """Tells which messages of a stream arrive within the allowed lateness."""
 
+    def __init__(self, root: str, lateness_ms: int):
+        self.root, self.lateness_ms = root, lateness_ms
 
-def mark_late(unified: DataFrame, carry_ms: int | None, lateness_ms: int) -> DataFrame:
-    """Add ``late``: the event time trails the largest earlier routed event time by more than the lateness."""
-    late = quality.late_event_report(unified, lateness_ms, carry_ms=carry_ms).select("msg_offset", F.lit(True).alias("late"))
-    return unified.join(late, "msg_offset", "left").withColumn("late", F.coalesce(F.col("late"), F.lit(False)))
+    def keep(self, unified: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's messages that are not late; also stores the largest event time delivered so far."""
+        spark = unified.sparkSession
+        progress = BatchTable(spark, f"{self.root}/_progress", PROGRESS_SCHEMA)
+        before = progress.batch(batch_id - 1).first()["max_event_ms"] if batch_id else None
+        routed = F.col("is_login") | F.col("is_auth") | F.col("is_access")
+        largest = unified.where(routed).agg(F.greatest(F.max("event_ms"), F.lit(before).cast("bigint")).alias("max_event_ms"))
+        progress.write(largest, batch_id)
+        late = quality.late_event_report(unified, self.lateness_ms, carry_ms=before).select("msg_offset")
+        return unified.join(late, "msg_offset", "left_anti")
 
 
 class RuleMonitor:
     """``foreachBatch`` function writing the findings of ``rules`` for each micro-batch."""
 
-    def __init__(self, sink_root: str, rules: list[str], tables_dir: str, tz: str = "UTC",
-                 lateness_ms: int | None = None, key_update_counts: bool = False):
-        self.sink = FindingsTables(sink_root)
-        self.rules = rules
-        self.tables_dir = tables_dir
-        self.tz = tz
-        self.lateness_ms = lateness_ms
-        self.key_update_counts = key_update_counts
+    def __init__(self, sink_root: str, rules: list[str], tables_dir: str, tz: str = "UTC", lateness_ms: int | None = None,
+                 key_update_counts: bool = False, hourly_counts: bool = False):
+        self.root, self.rules, self.tables_dir, self.tz = sink_root.rstrip("/"), rules, tables_dir, tz
+        self.on_time = None if lateness_ms is None else OnTime(self.root, lateness_ms)
+        self.key_update_counts, self.hourly_counts = key_update_counts, hourly_counts
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        messages = batch.select("msg_offset", "arrival_time", "value")
-        unified = normalize.unify_log_fields(messages, with_optional=False).persist()
-        on_time = None
-        counter_rules = [r for r in self.rules if r in stream_counters.RULE_SPECS]
+        unified = normalize.unify_log_fields(batch.select("msg_offset", "arrival_time", "value"), with_optional=False)
+        cached = [unified.persist()]
         try:
-            if self.lateness_ms is not None:
-                carry_max, prev_bound = previous_progress(spark, self.sink, batch_id)
-                routed = F.col("is_login") | F.col("is_auth") | F.col("is_access")
-                batch_max = unified.where(routed).agg(F.max("event_ms")).first()[0]
-                on_time = mark_late(unified, carry_max, self.lateness_ms).where(~F.col("late")).drop("late").persist()
+            if self.on_time:
+                unified = self.on_time.keep(unified, batch_id).persist()
+                cached.append(unified)
             fam = presets.Families(unified)
-            directory = tables.user_directory_scan(spark, self.tables_dir) \
-                if DIRECTORY_RULES & set(self.rules) else None
-            watch = tables.watch_list_scan(spark, self.tables_dir) \
-                if WATCH_RULES & set(self.rules) or self.key_update_counts else None
+            directory = tables.user_directory_scan(spark, self.tables_dir) if DIRECTORY_RULES & set(self.rules) else None
+            watch = tables.watch_list_scan(spark, self.tables_dir) if WATCH_RULES & set(self.rules) or self.key_update_counts else None
+            counted = [r for r in self.rules if r in presets.COUNTER_RULES]
+            state = stream_counters.CounterState(spark, self.root)
+            if counted:
+                state.store_inputs(fam, batch_id)
             for rule in self.rules:
-                if rule in counter_rules:
-                    continue
-                rows = presets.rule_rows(rule, fam, directory, watch, self.tz)
-                self.sink.write(rule, rows.select(*monitor_columns(rule, rows)), batch_id)
+                table = findings_table(spark, self.root, rule)
+                rows = stream_counters.recount_rule(state, rule, batch_id, self.tz) if rule in counted else \
+                    presets.rule_rows(rule, fam, directory, watch, self.tz)
+                table.write(spark.createDataFrame([], table.schema) if rows is None else rows.select(*monitor_columns(rule, rows)), batch_id)
             if self.key_update_counts:
-                source = presets.Families(on_time) if on_time is not None else fam
-                counts = lookups.key_object_update_counts(source.access, watch, self.tz)
-                self.sink.write(KEY_UPDATE_COUNTS, counts, batch_id)
-            if self.lateness_ms is not None:
-                maxima = [m for m in (carry_max, batch_max) if m is not None]
-                running = max(maxima) if maxima else None
-                bound = prev_bound if running is None else running - self.lateness_ms
-                if prev_bound is not None and bound is not None:
-                    bound = max(bound, prev_bound)
-                if counter_rules:
-                    state = stream_counters.CounterState(self.sink)
-                    state.store_inputs(stream_counters.counter_inputs(presets.Families(on_time)), batch_id)
-                    self.finalise(spark, counter_rules, batch_id, prev_bound, bound)
-                self.sink.write(PROGRESS, spark.createDataFrame([(running, bound)], PROGRESS_SCHEMA), batch_id)
-            elif counter_rules:
-                self.recount(spark, counter_rules, fam, batch_id)
+                self.add_update_counts(lookups.key_object_update_counts(fam.access, watch, self.tz), batch_id)
+            if self.hourly_counts:
+                self.count_hours(spark, batch_id)
         finally:
-            unified.unpersist()
-            if on_time is not None:
-                on_time.unpersist()
-
-    def recount(self, spark: SparkSession, rules: list[str], fam: presets.Families, batch_id: int) -> None:
-        """Write the counter rules' rows that this batch adds or changes; ``read_findings`` takes the latest."""
-        state = stream_counters.CounterState(self.sink)
-        state.store_inputs(stream_counters.counter_inputs(fam), batch_id)
-        for rule in rules:
-            rows, days = stream_counters.recount_rule(spark, state, rule, batch_id, self.tz)
-            found = spark.createDataFrame([], FINDING_SCHEMA) if rows is None else rows.select(*monitor_columns(rule, rows))
-            self.sink.write(rule, found, batch_id)
-            self.sink.write(f"{stream_counters.DAYS}/{rule}", days, batch_id)
-
-    def finalise(self, spark: SparkSession, rules: list[str], batch_id: int, prev_bound: int | None,
-                 bound: int | None, flush: bool = False) -> None:
-        """Write the counter rules' rows that became final in this batch (all pending ones on flush)."""
-        state = stream_counters.CounterState(self.sink)
-        for rule in rules:
-            carry = state.carry(spark, rule, batch_id - 1)
-            if bound is None and not flush:
-                final = None
-                new_carry = carry
-            else:
-                final, new_carry = stream_counters.finalise_rule(spark, state, rule, prev_bound,
-                                                                 None if flush else bound, carry, self.tz)
-                final = final.select(*monitor_columns(rule, final))
-            if final is None:
-                final = spark.createDataFrame([], FINDING_SCHEMA)
-            self.sink.write(rule, final, batch_id)
-            self.sink.write(f"{stream_counters.CARRY}/{rule}", new_carry.select("user_id", "first_stamp",
-                                                                                "last_q_stamp"), batch_id)
-
-    def flush(self, spark: SparkSession) -> None:
-        """Finalise every pending counter row, as one more batch after the last one.
-
-        A later micro-batch of a resumed query takes the same batch id and
-        replaces these rows, finalising them again when they are due.
-        """
-        counter_rules = [r for r in self.rules if r in stream_counters.RULE_SPECS]
-        if not counter_rules or self.lateness_ms is None:
-            return
-        progress = self.sink.read(spark, PROGRESS, PROGRESS_SCHEMA)
-        last = progress.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return
-        _, prev_bound = previous_progress(spark, self.sink, last + 1)
-        self.finalise(spark, counter_rules, last + 1, prev_bound, None, flush=True)
+            for rows in cached:
+                rows.unpersist()
+
+    def add_update_counts(self, counts: DataFrame, batch_id: int) -> None:
+        """Add a batch's counts to those of the same groups in earlier batches."""
+        table = update_counts_table(counts.sparkSession, self.root)
+        before = table.upto(batch_id).select(*UPDATE_KEY, F.col("count").alias("before"))
+        table.write(counts.join(before, UPDATE_KEY, "left").withColumn("count", F.col("count") + F.coalesce("before", F.lit(0))), batch_id)
+
+    def count_hours(self, spark: SparkSession, batch_id: int) -> None:
+        """Count the hours again in which this batch added or changed findings, and no others."""
+        hour = F.timestamp_millis(F.floor(F.unix_millis("event_time") / HOUR_MS).cast("bigint") * HOUR_MS)
+        parts = []
+        for rule in self.rules:
+            table = findings_table(spark, self.root, rule)
+            touched = table.batch(batch_id).where("event_time is not null").select(hour.alias("hour")).distinct()
+            rows = table.upto(batch_id + 1).where("event_time is not null").select(hour.alias("hour"), "user_id", "is_violation")
+            parts.append(rows.join(touched, "hour", "left_semi").select(F.lit(rule).alias("rule"), "*"))
+        hourly_table(spark, self.root).write(reduce(DataFrame.unionByName, parts).groupBy("rule", "hour").agg(
+            F.count(F.lit(1)).alias("events"), F.sum("is_violation").cast("bigint").alias("violations"),
+            F.count_distinct(F.when(F.col("is_violation") == 1, F.col("user_id"))).alias("accounts")), batch_id)
 
 
 def monitor_columns(rule: str, rows: DataFrame) -> list:
@@ -197,92 +171,25 @@ def monitor_columns(rule: str, rows: DataFrame) -> list:
             tag.alias("incident_tag"), *extra]
 
 
-FINDING_SCHEMA = T.StructType([
-    T.StructField("msg_offset", T.LongType()),
-    T.StructField("log_id", T.StringType()),
-    T.StructField("interface_no", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("event_time", T.TimestampType()),
-    T.StructField("is_violation", T.IntegerType()),
-    T.StructField("running_count", T.LongType()),
-    T.StructField("incident_tag", T.StringType()),
-])
-DIRECTORY_FINDING_SCHEMA = T.StructType([*FINDING_SCHEMA.fields, T.StructField("hr_status", T.StringType())])
-KEY_UPDATE_SCHEMA = T.StructType([
-    T.StructField("raw_user_id", T.StringType()),
-    T.StructField("local_second", T.StringType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
 def read_findings(spark: SparkSession, sink_root: str, rules: list[str]) -> DataFrame:
-    """Union of the rules' tables in the common monitor shape.
-
-    A counter rule's row may have been counted again in a later batch; the latest count holds.
-    """
-    sink, out = FindingsTables(sink_root), None
-    for rule in rules:
-        rows = sink.read(spark, rule, FINDING_SCHEMA).select(*FINDING_SCHEMA.fieldNames(), "batch_id")
-        if rule in stream_counters.RULE_SPECS:
-            rows = rows.groupBy("msg_offset").agg(F.max_by(F.struct(*rows.columns), "batch_id").alias("row")).select("row.*")
-        rows = rows.select(F.lit(rule).alias("rule"), "*")
-        out = rows if out is None else out.unionByName(rows)
-    return out
-
-
-def read_rule(spark: SparkSession, sink_root: str, rule: str) -> DataFrame:
-    schema = DIRECTORY_FINDING_SCHEMA if rule == "departed_user_login" else FINDING_SCHEMA
-    return FindingsTables(sink_root).read(spark, rule, schema)
-
-
-def read_key_update_counts(spark: SparkSession, sink_root: str) -> DataFrame:
-    """Counts per (account, local second, action) over the whole stream."""
-    parts = FindingsTables(sink_root).read(spark, KEY_UPDATE_COUNTS, KEY_UPDATE_SCHEMA)
-    return parts.groupBy("raw_user_id", "local_second", "action").agg(F.sum("count").cast("bigint").alias("count"))
-
-
-UPSERT_KEY = ["rule", "interface_no", "log_id", "ts_text"]
-UPSERT_SCHEMA = T.StructType([
-    T.StructField("rule", T.StringType()),
-    T.StructField("interface_no", T.StringType()),
-    T.StructField("log_id", T.StringType()),
-    T.StructField("ts_text", T.StringType()),
-    T.StructField("msg_offset", T.LongType()),
-    T.StructField("is_violation", T.IntegerType()),
-    T.StructField("incident_tag", T.StringType()),
-])
+    """Union of the rules' tables in the common monitor shape."""
+    return reduce(DataFrame.unionByName, [
+        findings_table(spark, sink_root, rule).current().select(F.lit(rule).alias("rule"), *FINDING_SCHEMA.names, "batch_id") for rule in rules])
 
 
 class UpsertMonitor:
-    """``foreachBatch`` function keeping a current findings table per rule, keyed by log event.
+    """``foreachBatch`` function keeping a rule's current findings, one row per log event.
 
-    Each batch's findings are stored as that batch's partition of an
-    update log (replaced on retry or replay, so replaying changes
-    nothing); ``current_findings`` merges the log on read, the latest
-    batch winning and, within a batch, the largest offset.  The merge is an
-    aggregation by key, so it is partially aggregated map-side.
+    Of findings with the same key, the one of the latest batch counts, and within a batch the one with the largest
+    offset.  Replaying a batch changes nothing.
     """
 
     def __init__(self, sink_root: str, rule: str, tz: str = "UTC"):
-        self.sink = FindingsTables(sink_root)
-        self.rule = rule
-        self.tz = tz
+        self.root, self.rule, self.tz = sink_root.rstrip("/"), rule, tz
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        unified = normalize.unify_log_fields(batch.select("msg_offset", "value"), with_optional=False).persist()
-        try:
-            rows = presets.rule_rows(self.rule, presets.Families(unified), tz=self.tz)
-            self.sink.write(self.rule, rows.select(F.lit(self.rule).alias("rule"), "interface_no", "log_id",
-                                                   "ts_text", "msg_offset", F.col("is_violation").cast("int"),
-                                                   "incident_tag"), batch_id)
-        finally:
-            unified.unpersist()
-
-
-def current_findings(spark: SparkSession, sink_root: str, rule: str) -> DataFrame:
-    """One row per key: the finding of the latest batch, then of the largest offset."""
-    updates = FindingsTables(sink_root).read(spark, rule, UPSERT_SCHEMA)
-    latest = updates.groupBy(*UPSERT_KEY).agg(
-        F.max(F.struct("batch_id", "msg_offset", "is_violation", "incident_tag")).alias("__w"))
-    return latest.select(*UPSERT_KEY, "__w.msg_offset", "__w.is_violation", "__w.incident_tag")
+        unified = normalize.unify_log_fields(batch.select("msg_offset", "value"), with_optional=False)
+        rows = presets.rule_rows(self.rule, presets.Families(unified), tz=self.tz).select(
+            F.lit(self.rule).alias("rule"), "interface_no", "log_id", "ts_text", "msg_offset",
+            F.col("is_violation").cast("int").alias("is_violation"), "incident_tag", F.lit(batch_id).alias("batch_id"))
+        current_table(batch.sparkSession, self.root, self.rule).write(latest_per_key(rows, UPSERT_KEY), batch_id)

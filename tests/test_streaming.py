@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auditlens.operators import lookups, normalize, quality
 from auditlens.plans import batch, presets, streams
 from auditlens.sources import tables
-from messages import login, write_tables
+from messages import access, login, write_tables
 from sql_compare import as_multiset
 
 PARTS = 5
@@ -28,6 +28,14 @@ def split_topic(spark, tmp_path_factory):
     return tables_dir, folder
 
 
+def _split(spark, tables_dir, topic, sizes):
+    """The topic as one file per micro-batch."""
+    messages, start = tables.log_messages(spark, tables_dir), 0
+    for i, size in enumerate(sizes):
+        messages.where(F.col("msg_offset").between(start, start + size - 1)).coalesce(1).write.parquet(f"{topic}/part={i}")
+        start += size
+
+
 def _rows(df, columns):
     return as_multiset(tuple(r) for r in df.select(*columns).collect())
 
@@ -84,10 +92,7 @@ def test_login_monitor_recounts_when_rows_arrive_days_late(spark, tmp_path):
     ]
     tables_dir, topic, run_dir = str(tmp_path / "tables"), str(tmp_path / "topic"), str(tmp_path / "run")
     write_tables(spark, tables_dir, [m for b in batches for m in b])
-    messages, start = tables.log_messages(spark, tables_dir), 0
-    for i, rows in enumerate(batches):
-        messages.where(F.col("msg_offset").between(start, start + len(rows) - 1)).coalesce(1).write.parquet(f"{topic}/part={i}")
-        start += len(rows)
+    _split(spark, tables_dir, topic, [len(b) for b in batches])
     want = _batch_findings(spark, tables_dir, presets.LOGIN_RULES)
     cols = ["rule", "msg_offset", "is_violation", "running_count", "incident_tag"]
     for parts in ("[0-1]", "[0-2]"):
@@ -117,6 +122,25 @@ def test_key_update_counts_leave_out_late_rows(spark, split_topic, tmp_path, lat
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_key_update_counts_store_each_closed_group_once(spark, tmp_path):
+    """Updates of one second in two batches, a quiet account, and a restart; only seconds an hour back are closed."""
+    def update(user, when, n):
+        return access(user, f"2026-05-20T{when}", action="update", abnormal="yes", log_id=f"{user}-{when}-{n}")
+
+    batches = [[update("7", "10:00:00", 1), update("7", "10:00:00", 2), update("8", "10:00:01", 1)], [update("7", "10:00:00", 3), update("7", "10:30:00", 1)],
+               [login("ann", "2026-05-20T11:15:00")], [update("7", "10:00:00", 4), update("7", "11:20:00", 1), login("ann", "2026-05-20T11:20:00")]]
+    tables_dir, topic, run_dir = str(tmp_path / "tables"), str(tmp_path / "topic"), str(tmp_path / "run")
+    write_tables(spark, tables_dir, [m for b in batches for m in b], watch=[(7, "seven", 3), (8, "eight", 3), (7, "again", 3)])
+    _split(spark, tables_dir, topic, [len(b) for b in batches])
+    for parts in ("[0-1]", "*", "*"):
+        got = streams.streaming_key_update_counts(spark, tables_dir, run_dir=run_dir, messages_path=f"{topic}/part={parts}", max_files_per_trigger=1)
+    want = {("7", "2026-05-20 10:00:00", 3), ("8", "2026-05-20 10:00:01", 1), ("7", "2026-05-20 10:30:00", 1), ("7", "2026-05-20 11:20:00", 1)}
+    rows = got.collect()
+    assert len(rows) == 4 and {(r["raw_user_id"], r["local_second"], r["count"]) for r in rows} == want
+    stored = spark.read.parquet(f"{run_dir}/closed").where("raw_user_id is not null").collect()
+    assert sorted((r["raw_user_id"], r["count"]) for r in stored) == [("7", 3), ("8", 1)]
+
+
 def test_findings_sink_survives_restart_and_replay(spark, split_topic, tmp_path):
     tables_dir, folder = split_topic
     run_dir = str(tmp_path / "sink")
@@ -124,10 +148,9 @@ def test_findings_sink_survives_restart_and_replay(spark, split_topic, tmp_path)
                                   max_files_per_trigger=1)
     assert first.select("batch_id").distinct().count() == 3
     # Replaying batch 1 by hand replaces its rows instead of adding them.
-    sink = streams.monitor.FindingsTables(f"{run_dir}/findings")
-    again = sink.read(spark, "off_hours_login", streams.monitor.FINDING_SCHEMA).where("batch_id = 1") \
-        .drop("batch_id").collect()
-    sink.write("off_hours_login", spark.createDataFrame(again, streams.monitor.FINDING_SCHEMA), 1)
+    sink = streams.monitor.findings_table(spark, f"{run_dir}/findings", "off_hours_login")
+    again = sink.batch(1).collect()
+    sink.write(spark.createDataFrame(again, sink.schema), 1)
     # The restarted query picks up only the new files.
     final = streams.findings_sink(spark, tables_dir, run_dir=run_dir, messages_path=f"{folder}/all/part=*",
                                   max_files_per_trigger=1)
@@ -137,6 +160,30 @@ def test_findings_sink_survives_restart_and_replay(spark, split_topic, tmp_path)
     assert final.select("batch_id").distinct().count() == PARTS
 
 
+def test_emit_once_reports_each_text_once_across_batches_and_a_restart(spark, split_topic, tmp_path):
+    tables_dir, folder = split_topic
+    want, cols = batch.emit_once(spark, tables_dir), ["msg_offset", "value", "arrival_time"]
+    for lateness_ms in (60_000, 366 * 86_400_000):
+        run_dir = str(tmp_path / str(lateness_ms))
+        for parts in ("[0-2]", "*"):
+            got = streams.emit_once(spark, tables_dir, run_dir=run_dir, messages_path=f"{folder}/all/part={parts}", max_files_per_trigger=1,
+                                    lateness_ms=lateness_ms)
+        assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_emit_once_forgets_a_text_after_the_lateness(spark, tmp_path):
+    """Copies 50 minutes apart are one report, also across batches; a copy two hours later is another one."""
+    minutes = [[(0, "a", 0), (1, "b", 5), (2, "a", 50)], [(3, "a", 100), (4, "c", 110), (5, None, 111)], [(6, "a", 220), (7, "b", 230)], [(8, "d", 900)], [(9, "e", 901)]]
+    for i, rows in enumerate(minutes):
+        spark.createDataFrame([(o, 0, "k", v, m * 60) for o, v, m in rows], "msg_offset long, topic_partition int, msg_key string, value string, arrival_time long") \
+            .withColumn("arrival_time", F.timestamp_seconds("arrival_time")).coalesce(1).write.parquet(f"{tmp_path}/topic/part={i}")
+    for parts in ("[0-1]", "*"):
+        got = streams.emit_once(spark, "", run_dir=f"{tmp_path}/run", messages_path=f"{tmp_path}/topic/part={parts}", max_files_per_trigger=1, lateness_ms=3_600_000)
+    stored = spark.read.parquet(f"{tmp_path}/run/messages")
+    assert sorted(r["msg_offset"] for r in stored.collect()) == [0, 1, 4, 6, 7]
+    assert sorted((r["msg_offset"], r["value"]) for r in got.collect()) == [(0, "a"), (1, "b"), (4, "c"), (8, "d"), (9, "e")]
+
+
 def test_findings_upsert_keeps_one_row_per_event_key(spark, split_topic, tmp_path):
     tables_dir, folder = split_topic
     run_dir = str(tmp_path / "upsert")
