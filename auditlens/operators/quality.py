@@ -27,17 +27,21 @@ UNKNOWN_KEY = "(unknown)"
 REASONS = ["malformed", "no_family", "bad_time", "bad_number"]
 
 
+def routing_reason() -> Column:
+    """Why a flattened message cannot be filed by family and time, or null when it can."""
+    routed = F.col("is_login") | F.col("is_auth") | F.col("is_access")
+    return (F.when(~F.col("json_ok"), F.lit("malformed"))
+            .when(~routed, F.lit("no_family"))
+            .when(F.col("event_ms").isNull(), F.lit("bad_time")))
+
+
 def rejection_reason(unified: DataFrame) -> Column:
     """First failed check of a flattened message, or null when it is valid.
 
     Needs the ``optional`` fields (``data_class``) in ``unified``.
     """
-    routed = F.col("is_login") | F.col("is_auth") | F.col("is_access")
     bad_number = F.col("data_class").isNull() | F.col("rows_affected").isNull()
-    return (F.when(~F.col("json_ok"), F.lit("malformed"))
-            .when(~routed, F.lit("no_family"))
-            .when(F.col("event_ms").isNull(), F.lit("bad_time"))
-            .when(bad_number, F.lit("bad_number")))
+    return F.coalesce(routing_reason(), F.when(bad_number, F.lit("bad_number")))
 
 
 def malformed_log_quarantine(unified: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from auditlens.operators import quality
 from auditlens.plans import presets
 from auditlens.session import run_folder
 from auditlens.sources.tables import MESSAGE_SCHEMA
-from auditlens.streaming import monitor, once, source, update_counts
+from auditlens.streaming import landing, monitor, once, source, update_counts
 
 
 def _folder(spark: SparkSession, name: str, run_dir: str | None) -> str:
@@ -43,6 +43,15 @@ def log_stream_source(spark: SparkSession, tables_dir: str, run_dir: str | None
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder}/messages")
 
 
+def log_landing(spark: SparkSession, tables_dir: str, run_dir: str | None = None, messages_path: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Logs landed by event date, each text once, and with a reason the messages that cannot be filed."""
+    folder = _folder(spark, "log_landing", run_dir)
+    _run(_stream(spark, tables_dir, messages_path, max_files_per_trigger), landing.LogLanding(folder), folder)
+    landed = landing.landed_table(spark, folder).current().selectExpr("msg_offset", "value", "log_date", "'' as reason")
+    return landed.unionByName(landing.quarantine_table(spark, folder).current().selectExpr("msg_offset", "value", "cast(null as date) as log_date", "reason"))
+
+
 def _monitor_job(spark, tables_dir, name, rules, run_dir, messages_path, max_files_per_trigger, tz="UTC", **options) -> str:
     folder = _folder(spark, name, run_dir)
     rule_monitor = monitor.RuleMonitor(f"{folder}/findings", rules, tables_dir, tz, **options)

@@ -1,6 +1,9 @@
 """Streaming jobs equal their batch counterparts, whatever the micro-batches and restarts."""
 
+import datetime as dt
+import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,6 +174,45 @@ def test_emit_once_reports_each_text_once_across_batches_and_a_restart(spark, sp
         assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_landing_files_each_log_once_and_sets_the_rest_aside(spark, split_topic, tmp_path):
+    tables_dir, folder = split_topic
+    for parts in ("[0-2]", "*"):
+        got = streams.log_landing(spark, tables_dir, run_dir=str(tmp_path / "landing"), messages_path=f"{folder}/all/part={parts}", max_files_per_trigger=1)
+    unified = normalize.unify_log_fields(tables.log_messages(spark, tables_dir).select("msg_offset", "value")).toPandas()
+    want, first = set(), {}
+    for r in unified.sort_values("msg_offset").itertuples():
+        if not r.json_ok:
+            want.add((r.msg_offset, r.raw_log, None, "malformed"))
+        elif not (r.is_login or r.is_auth or r.is_access):
+            want.add((r.msg_offset, r.raw_log, None, "no_family"))
+        elif r.event_ms != r.event_ms:
+            want.add((r.msg_offset, r.raw_log, None, "bad_time"))
+        elif first.setdefault(r.raw_log, r.msg_offset) == r.msg_offset:
+            want.add((r.msg_offset, r.raw_log, dt.datetime.fromtimestamp(r.event_ms / 1000, dt.timezone.utc).date(), ""))
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(want) and set(rows) == want and len({r[3] for r in rows}) == 4
+    assert glob.glob(f"{tmp_path}/landing/landed/*/*/log_date=2026-04-*")
+
+
+def test_a_running_monitor_goes_on_after_a_stop(spark, split_topic, tmp_path):
+    tables_dir, folder = split_topic
+    run_dir, topic, seen = str(tmp_path / "run"), tmp_path / "topic", []
+    topic.mkdir()
+    for parts in ([0, 1, 2], [3, 4]):
+        query = streams.start_audit_monitor(spark, tables_dir, run_dir, "authorization", f"{topic}/part=*", max_files_per_trigger=1, interval="1 second") \
+            if seen else None
+        for part in parts:
+            shutil.copytree(f"{folder}/all/part={part}", topic / f"part={part}")
+            query = query or streams.start_audit_monitor(spark, tables_dir, run_dir, "authorization", f"{topic}/part=*", max_files_per_trigger=1, interval="1 second")
+            query.processAllAvailable()
+        seen.append(streams.monitor.findings_table(spark, f"{run_dir}/findings", "off_hours_authorization").batches())
+        query.stop()
+    assert seen == [3, 5]
+    got = streams.monitor.read_findings(spark, f"{run_dir}/findings", presets.AUTHORIZATION_RULES)
+    cols = ["rule", "msg_offset", "is_violation", "incident_tag"]
+    assert _rows(got, cols) == _rows(_batch_findings(spark, tables_dir, presets.AUTHORIZATION_RULES), cols)
+
+
 def test_emit_once_forgets_a_text_after_the_lateness(spark, tmp_path):
     """Copies 50 minutes apart are one report, also across batches; a copy two hours later is another one."""
     minutes = [[(0, "a", 0), (1, "b", 5), (2, "a", 50)], [(3, "a", 100), (4, "c", 110), (5, None, 111)], [(6, "a", 220), (7, "b", 230)], [(8, "d", 900)], [(9, "e", 901)]]
