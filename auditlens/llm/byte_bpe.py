@@ -78,7 +78,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.split = ranks, regex.compile(PATTERN)
-        self.database = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "300MB"})
+        self.database = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         self.spaced: dict[str, bytes] = {}
 
     def _load(self, name: str, **columns) -> None:
@@ -164,17 +164,22 @@ class Codec:
         if not hasattr(self, "decodes"):
             self._load("vocabulary", id=np.array(list(self.ranks.values()), np.uint32), hex=[token.hex() for token in self.ranks])
             self.decodes = True
-        out, at = [b""] * len(streams), 0
-        while at < len(streams):
+        # a long stream goes through several queries, so that none needs more memory than another
+        most = 4 * _QUERY_TOKENS
+        parts = [(i, x[at:at + most]) for i, x in enumerate(streams) for at in range(0, len(x), most)]
+        out, at = [[] for _ in streams], 0
+        while at < len(parts):
             to, size = at, 0
-            while to < len(streams) and (to == at or size + len(streams[to]) <= 4 * _QUERY_TOKENS):
-                size, to = size + len(streams[to]), to + 1
-            word, place = _places([np.frombuffer(x, "<u4") for x in streams[at:to]])
-            self._load("tokens", word=word, place=place, id=np.frombuffer(b"".join(streams[at:to]), "<u4"))
-            for i, text in self.database.execute(_DECODE).fetchall():
-                out[at + i] = bytes.fromhex(text)
+            while to < len(parts) and (to == at or size + len(parts[to][1]) <= most):
+                size, to = size + len(parts[to][1]), to + 1
+            ids = [x for _, x in parts[at:to]]
+            word, place = _places([np.frombuffer(x, "<u4") for x in ids])
+            self._load("tokens", word=word, place=place, id=np.frombuffer(b"".join(ids), "<u4"))
+            texts = dict(self.database.execute(_DECODE).fetchall())
+            for k, (i, _) in enumerate(parts[at:to]):
+                out[i].append(bytes.fromhex(texts[k]))
             at = to
-        return out
+        return [b"".join(x) for x in out]
 
 
 def _codec(held: dict) -> Codec:

@@ -238,3 +238,13 @@ def test_documents_without_any_language_label_stay(spark):
     texts = ["plain words", "É", "中文", None, "", "12 .. 34", "😀"]
     documents = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, documents, "").collect()} == {0, 1, 2}
+
+
+def test_a_text_of_30_mb_is_encoded_and_decoded():
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(byte_bpe.default_ranks()))
+    rng = random.Random(8)
+    texts = ["short", made_up_text(rng, 2_000) * 3_000, "", "end"]
+    assert len(texts[1]) > 30_000_000
+    ids = codec.encode(texts)
+    assert len(ids[1]) > 4 * 5_000_000
+    assert codec.decode(ids) == [t.encode() for t in texts]
