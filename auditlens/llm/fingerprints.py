@@ -12,22 +12,40 @@ equal to their generalised Jaccard similarity: the sum of the smaller weights ov
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+#: The estimated likeness deviates by up to 0.5 / sqrt(SAMPLES).
+SAMPLES = 64
+
+
+def _sorted_terms(text: str) -> Column:
+    """Sorted 64-bit hashes of all words of a text."""
+    lower = F.translate(F.coalesce(F.col(text), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    words = F.filter(F.split(lower, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    return F.array_sort(F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def _runs(sorted_terms: str) -> Column:
+    """The ends of the runs of equal values in a sorted array, with the value: `term, end`."""
+    at = F.col(sorted_terms)
+    ends = F.transform(at, lambda term, i: F.when(F.get(at, i + 1).eqNullSafe(term), None).otherwise(F.struct(term.alias("term"), (i + 1).alias("end"))))
+    return F.filter(ends, lambda run: run.isNotNull())
 
 
 def weighted_samples(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """`keys..., samples` (array of bigint) for each distinct value of the keys.
 
-    A-Z count as a-z; words end at white space.  Null and blank texts have samples of 0.  Rows that share their keys
-    count as parts of one text.  If `texts` is already partitioned by some of the keys, nothing is shuffled.
+    A-Z count as a-z; words end at white space.  Null and blank texts have samples of 0.  Each row needs keys of its own:
+    words of rows that share them are not counted together.  Words are counted within their row, so only one group of
+    samples per text is kept while they are read.  If `texts` is already partitioned by some of the keys, nothing is shuffled.
     """
-    words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x20\x09-\x0D]+")
-    terms = (texts.select(*keys, F.explode(words).alias("word")).select(*keys, F.when(F.col("word") != "", F.xxhash64("word")).alias("term"))
-             .groupBy(*keys, "term").agg(F.count("*").alias("weight")).withColumn("log_weight", F.log("weight")))
+    runs = texts.select(*keys, _sorted_terms(text).alias("sorted")).select(*keys, _runs("sorted").alias("runs"))
+    terms = (runs.select(*keys, F.explode_outer(F.transform("runs", lambda run, i: F.struct(
+                 run["term"].alias("term"), (run["end"] - F.when(i > 0, F.get(F.col("runs"), i - 1)["end"]).otherwise(0)).alias("weight")))).alias("at"))
+             .select(*keys, "at.term", F.log("at.weight").alias("log_weight")))
 
     def sample(k: int) -> Column:
         draw = F.xxhash64("term", F.lit(k))
