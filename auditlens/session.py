@@ -75,6 +75,38 @@ def free_finished(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+class Scratch:
+    """Intermediate tables of one run, written as Parquet under the checkpoint root and deleted after their last use.
+
+    They are compressed, which checkpoints are not by default, and neither they nor the shuffle files behind them wait
+    for garbage collection.  Like checkpoints, they survive the loss of any executor.
+    """
+
+    _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.folder, self._paths = spark, run_folder(spark, name), {}
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once and read it back."""
+        path, before = f"{self.folder}/{uuid.uuid4().hex}", self.spark.conf.get(self._CLEANUP)
+        self.spark.conf.set(self._CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(self._CLEANUP, before)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(table)] = table, path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that `write` returned; nothing that is still to be computed may read them."""
+        for table in tables:
+            _, path = self._paths.pop(id(table))
+            where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
