@@ -184,7 +184,7 @@ def test_repeated_passages_are_cut_and_clean_texts_stay(spark):
             (3, made_up_text(rng, 200)), (4, None), (5, ""), (6, f"{made_up_text(rng, 30)}\n{' '.join(line)}\n{made_up_text(rng, 40)}"),
             (7, f"{made_up_text(rng, 35)}\n{' '.join(edited)}\n{made_up_text(rng, 45)}"), (8, "short line"), (9, "short line")]
     rows.append((10, rows[2][1]))
-    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    documents = spark.createDataFrame([(*row, "kept") for row in rows], "doc_id long, text string, gaps string")
     found = passages.repeated_passages(documents)
     assert {(r["doc_id"], r["kept_id"]) for r in found.collect()} == {(2, 1), (7, 6), (10, 3)}
     kept = {r["doc_id"]: r["text"] for r in passages.remove_passages(documents, found).collect()}
