@@ -61,7 +61,8 @@ def weighted_samples(texts: DataFrame, keys: list[str], text: str = "text", samp
         # the smallest a decides; the low bits tell terms with nearly equal a apart
         return F.shiftleft(((log_a + F.lit(64.0)) * F.lit(float(1 << 33))).cast("long"), 20).bitwiseOR(F.shiftrightunsigned(draw, 44))
 
-    return (terms.groupBy(*keys).agg(*[F.min(F.when(F.col("term").isNotNull(), sample(k))).alias(f"s{k}") for k in range(samples)])
+    # a text without words has a null weight and so null samples; a condition here would compute each draw several times
+    return (terms.groupBy(*keys).agg(*[F.min(sample(k)).alias(f"s{k}") for k in range(samples)])
             .select(*keys, F.array(*[F.coalesce(f"s{k}", F.lit(0)) for k in range(samples)]).alias("samples")))
 
 
