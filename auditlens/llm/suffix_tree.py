@@ -1,12 +1,13 @@
 """Score texts with a probabilistic suffix tree over bytes.
 
 A text is read as its words, each followed by a space, and then an end mark.  The tree holds contexts of up to
-`depth` preceding bytes.  A context is kept if it makes up at least `min_share` of all training positions, and if
-its next-byte distribution diverges from that of its longest kept suffix.  Each distribution is smoothed with that
-of its suffix.  A byte is scored in the state of the longest kept context that ends before it.
+`depth` preceding bytes.  A context is kept if it is frequent enough to tell its next-byte distribution, and if that
+diverges from the distribution of its longest kept suffix.  Each distribution is smoothed with that of its suffix.  A
+byte is scored in the state of the longest kept context that ends before it.
 
-`min_share` bounds the tree: at most 1 / min_share contexts of each length, however large the corpus.  Counts cover
-every training text; tasks count their own rows first.
+Frequent enough means `support` times the square root of the number of training positions.  So the tree grows with the
+corpus and its distributions become more exact as well, and it has at most sqrt(positions) / support contexts of each
+length.  Counts cover every training text; tasks count their own rows first.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from auditlens.llm.words import NOT_SPACE, Words, find_words, joined, pieces
 from auditlens.session import materialize
 
 DEPTH = 5
-MIN_SHARE = 1e-5
+#: Least occurrences of a kept context, as a multiple of the square root of all training positions.
+SUPPORT = 0.05
 #: Least Kullback-Leibler divergence, in nats, between a kept context and its longest kept suffix.
 MIN_DIVERGENCE = 0.005
 #: Weight of the suffix's distribution, in observations.
@@ -119,7 +121,7 @@ def corpus_counts(texts: DataFrame, text: str = "text", depth: int = DEPTH) -> D
             .groupBy("kind", "key").agg(F.sum("n").alias("n")).where("n > 0"))
 
 
-def fit_suffix_tree(counts: DataFrame, depth: int = DEPTH, min_share: float = MIN_SHARE, min_divergence: float = MIN_DIVERGENCE) -> SuffixTree:
+def fit_suffix_tree(counts: DataFrame, depth: int = DEPTH, support: float = SUPPORT, min_divergence: float = MIN_DIVERGENCE) -> SuffixTree:
     """Build the tree from `corpus_counts`.  Without training texts every byte is equally likely."""
     runs = counts.where("kind = 0")
     total = runs.agg(F.sum("n")).first()[0] or 0
@@ -127,32 +129,39 @@ def fit_suffix_tree(counts: DataFrame, depth: int = DEPTH, min_share: float = MI
     for length in range(depth, -1, -1):  # each length is counted from the one above
         level = level.groupBy(F.expr(f"run & {(1 << 8 * (length + 1)) - 1}L").alias("run")).agg(F.sum("n").alias("n"))
         levels.append(level.select(F.lit(length).alias("length"), F.expr("shiftright(run, 8)").alias("context"), F.expr("int(run & 255)").alias("next"), "n"))
+    frequent = (F.col("length") == 0) | (F.col("all") >= support * total ** 0.5)
     rows = (reduce(DataFrame.unionByName, levels).withColumn("all", F.sum("n").over(Window.partitionBy("length", "context")))
-            .where(F.col("all") >= min_share * total).select("length", "context", "next", "n").toPandas())
+            .where(frequent).select("length", "context", "next", "n").toPandas().sort_values(["length", "context"]))
+    lengths, contexts, following, times = (rows[name].to_numpy(np.int64) for name in ("length", "context", "next", "n"))
+    starts = np.flatnonzero(np.append(True, (lengths[1:] != lengths[:-1]) | (contexts[1:] != contexts[:-1]))[:len(rows)])
     root = np.zeros(256)
-    first = rows[rows["length"] == 0]
-    root[first["next"]] = first["n"]
-    kept: dict[bytes, np.ndarray] = {b"": (root + 0.5) / (root.sum() + 128)}
-    for (length, context), own in rows[rows["length"] > 0].groupby(["length", "context"], sort=True):
-        name = int(context).to_bytes(int(length), "big")
+    root[following[lengths == 0]] = times[lengths == 0]
+    # bytes that were never seen are of one kind, 0
+    seen = root > 0
+    kinds = np.where(seen, np.cumsum(seen), 0).astype(np.int32)
+    example = np.append(np.argmin(seen), np.flatnonzero(seen))
+    kept: dict[bytes, np.ndarray] = {b"": ((root + 0.5) / (root.sum() + 128))[example].astype(np.float32)}
+    for start, end in zip(starts, np.append(starts[1:], len(rows))):
+        if not lengths[start]:
+            continue
+        name = int(contexts[start]).to_bytes(int(lengths[start]), "big")
         suffix = next(kept[name[k:]] for k in range(1, len(name) + 1) if name[k:] in kept)
-        n = np.zeros(256)
-        n[own["next"]] = own["n"]
-        seen, share = n > 0, n / n.sum()
-        if (share[seen] * np.log(share[seen] / suffix[seen])).sum() >= min_divergence:
-            kept[name] = (n + SMOOTHING * suffix) / (n.sum() + SMOOTHING)
-    return _automaton(kept, root > 0, depth)
+        own, n = kinds[following[start:end]], times[start:end]
+        share = n / n.sum()
+        if (share * np.log(share / suffix[own])).sum() >= min_divergence:
+            scores = SMOOTHING * suffix
+            scores[own] += n
+            kept[name] = scores / np.float32(n.sum() + SMOOTHING)
+    return _automaton(kept, kinds, depth)
 
 
-def _automaton(kept: dict[bytes, np.ndarray], seen: np.ndarray, depth: int) -> SuffixTree:
+def _automaton(kept: dict[bytes, np.ndarray], kinds: np.ndarray, depth: int) -> SuffixTree:
     """States are the beginnings of kept contexts, so that reading one more byte always leads to a state."""
     states = sorted({name[:k] for name in kept for k in range(len(name) + 1)}, key=lambda s: (len(s), s))
     number = {s: i for i, s in enumerate(states)}
-    kinds = np.where(seen, np.cumsum(seen), 0).astype(np.int32)
-    example = np.concatenate([np.flatnonzero(~seen)[:1] if not seen.all() else [0], np.flatnonzero(seen)]).astype(np.int64)
-    follow = np.zeros((len(states), len(example)), np.int32)
-    scores = np.zeros((len(states), len(example)), np.float32)
-    scores[0] = np.log10(kept[b""][example])
+    follow = np.zeros((len(states), len(kept[b""])), np.int32)
+    scores = np.zeros(follow.shape, np.float32)
+    scores[0] = np.log10(kept[b""])
     shorter = [next((number[s[k:]] for k in range(1, len(s) + 1) if s[k:] in number), 0) for s in states]
     children: dict[int, list[tuple[int, int]]] = {}
     for i, s in enumerate(states[1:], 1):
@@ -160,7 +169,7 @@ def _automaton(kept: dict[bytes, np.ndarray], seen: np.ndarray, depth: int) -> S
     for i, s in enumerate(states):
         if i:
             follow[i] = follow[shorter[i]]
-            scores[i] = np.log10(kept[s][example]) if s in kept else scores[shorter[i]]
+            scores[i] = np.log10(kept[s]) if s in kept else scores[shorter[i]]
         for kind, child in children.get(i, []):
             follow[i, kind] = child
     return SuffixTree(depth, kinds, follow, scores)

@@ -113,6 +113,38 @@ def test_unigram_scores_equal_brute_force_and_tree_is_a_distribution(documents,
     assert np.allclose((10.0 ** tree.scores * weights).sum(axis=1), 1, atol=1e-3)
 
 
+def test_suffix_tree_equals_brute_force_and_grows(spark):
+    rng = random.Random(8)
+    vocabulary = made_up_text(rng, 80).split()  # letters must depend on those before them, or there is nothing to learn
+    texts = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(40)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    depth, support, least = 3, 0.2, 0.01
+    lines = [b"\n" * depth + text.encode() + b" \n" for text in texts]
+    total = sum(len(line) - depth for line in lines)
+    after = {}
+    for line in lines:
+        for i in range(depth, len(line)):
+            for k in range(depth + 1):
+                after.setdefault(line[i - k:i], Counter())[line[i]] += 1
+    root = after[b""]
+    kept = {b"": {x: (root[x] + 0.5) / (total + 128) for x in range(256)}}
+
+    def longest(context):
+        return next(kept[context[k:]] for k in range(len(context) + 1) if context[k:] in kept)
+
+    for context in sorted(after, key=len):
+        n, suffix = after[context], longest(context[1:])
+        size = sum(n.values())
+        if context and size >= support * total ** 0.5 and sum(c / size * math.log(c / size / suffix[x]) for x, c in n.items()) >= least:
+            kept[context] = {x: (n[x] + suffix_tree.SMOOTHING * suffix[x]) / (size + suffix_tree.SMOOTHING) for x in range(256)}
+    tree = suffix_tree.fit_suffix_tree(suffix_tree.corpus_counts(documents, depth=depth), depth, support, least)
+    found = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(documents, tree).collect()}
+    for i, line in enumerate(lines):
+        assert found[i] == pytest.approx(sum(math.log10(longest(line[k - depth:k])[line[k]]) for k in range(depth, len(line))), rel=1e-4)
+    smaller = suffix_tree.fit_suffix_tree(suffix_tree.corpus_counts(documents.where("doc_id < 4"), depth=depth), depth, support, least)
+    assert len(smaller.follow) < len(tree.follow)
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark):
     rng = random.Random(2)
     letters = {"p": "aeioultr", "q": "abkzwyxg"}
