@@ -40,10 +40,14 @@ _LANE = 512
 
 @dataclass
 class SuffixTree:
-    """The tree as an automaton: `follow[state, kind]` is the next state, `scores` the log10 probability, of a byte of that kind."""
+    """The tree as an automaton: `scores[state, kind]` is the log10 probability of a byte of that kind, `follow[turns[state], kind]` the next state.
+
+    States of the longest contexts have no longer ones to go to, and share the row of their suffix in `follow`.
+    """
 
     depth: int
     kinds: np.ndarray
+    turns: np.ndarray
     follow: np.ndarray
     scores: np.ndarray
 
@@ -57,10 +61,9 @@ class SuffixTree:
         width, follow, scores = self.follow.shape[1], self.follow.ravel(), self.scores.ravel()
         state, out = np.zeros(lanes, np.int32), np.empty((_LANE, lanes), np.float32)
         for i, kind in enumerate(kinds):
-            at = state * width + kind
             if i >= self.depth:
-                scores.take(at, out=out[i - self.depth], mode="clip")
-            state = follow.take(at, mode="clip")
+                scores.take(state * width + kind, out=out[i - self.depth], mode="clip")
+            state = follow.take(self.turns.take(state, mode="clip") * width + kind, mode="clip")
         score = out.T.ravel()[:len(text)].astype(np.float64)
         for k in range(self.depth):
             score[offsets[:-1] + k] = 0
@@ -131,9 +134,10 @@ def fit_suffix_tree(counts: DataFrame, depth: int = DEPTH, support: float = SUPP
         levels.append(level.select(F.lit(length).alias("length"), F.expr("shiftright(run, 8)").alias("context"), F.expr("int(run & 255)").alias("next"), "n"))
     frequent = (F.col("length") == 0) | (F.col("all") >= support * total ** 0.5)
     rows = (reduce(DataFrame.unionByName, levels).withColumn("all", F.sum("n").over(Window.partitionBy("length", "context")))
-            .where(frequent).select("length", "context", "next", "n").toPandas().sort_values(["length", "context"]))
-    lengths, contexts, following, times = (rows[name].to_numpy(np.int64) for name in ("length", "context", "next", "n"))
-    starts = np.flatnonzero(np.append(True, (lengths[1:] != lengths[:-1]) | (contexts[1:] != contexts[:-1]))[:len(rows)])
+            .where(frequent).select(F.expr("tinyint(length)").alias("length"), "context", F.expr("smallint(next)").alias("next"), "n").toPandas())
+    order = np.lexsort((rows["context"], rows["length"]))
+    lengths, contexts, following, times = (rows.pop(name).to_numpy()[order] for name in ("length", "context", "next", "n"))
+    starts = np.flatnonzero(np.append(True, (lengths[1:] != lengths[:-1]) | (contexts[1:] != contexts[:-1]))[:len(order)])
     root = np.zeros(256)
     root[following[lengths == 0]] = times[lengths == 0]
     # bytes that were never seen are of one kind, 0
@@ -141,7 +145,7 @@ def fit_suffix_tree(counts: DataFrame, depth: int = DEPTH, support: float = SUPP
     kinds = np.where(seen, np.cumsum(seen), 0).astype(np.int32)
     example = np.append(np.argmin(seen), np.flatnonzero(seen))
     kept: dict[bytes, np.ndarray] = {b"": ((root + 0.5) / (root.sum() + 128))[example].astype(np.float32)}
-    for start, end in zip(starts, np.append(starts[1:], len(rows))):
+    for start, end in zip(starts, np.append(starts[1:], len(order))):
         if not lengths[start]:
             continue
         name = int(contexts[start]).to_bytes(int(lengths[start]), "big")
@@ -156,30 +160,30 @@ def fit_suffix_tree(counts: DataFrame, depth: int = DEPTH, support: float = SUPP
 
 
 def _automaton(kept: dict[bytes, np.ndarray], kinds: np.ndarray, depth: int) -> SuffixTree:
-    """States are the beginnings of kept contexts, so that reading one more byte always leads to a state."""
+    """States are the beginnings of kept contexts, so that reading one more byte always leads to a state.  Empties `kept`."""
     states = sorted({name[:k] for name in kept for k in range(len(name) + 1)}, key=lambda s: (len(s), s))
     number = {s: i for i, s in enumerate(states)}
-    follow = np.zeros((len(states), len(kept[b""])), np.int32)
-    scores = np.zeros(follow.shape, np.float32)
-    scores[0] = np.log10(kept[b""])
     shorter = [next((number[s[k:]] for k in range(1, len(s) + 1) if s[k:] in number), 0) for s in states]
+    turning = sum(len(s) < depth for s in states)
+    scores = np.zeros((len(states), len(kept[b""])), np.float32)
+    follow = np.zeros((turning, scores.shape[1]), np.int32)
     children: dict[int, list[tuple[int, int]]] = {}
     for i, s in enumerate(states[1:], 1):
         children.setdefault(number[s[:-1]], []).append((int(kinds[s[-1]]), i))
     for i, s in enumerate(states):
-        if i:
+        scores[i] = np.log10(kept.pop(s)) if s in kept else scores[shorter[i]]
+        if i < turning:
             follow[i] = follow[shorter[i]]
-            scores[i] = np.log10(kept[s]) if s in kept else scores[shorter[i]]
-        for kind, child in children.get(i, []):
-            follow[i, kind] = child
-    return SuffixTree(depth, kinds, follow, scores)
+            for kind, child in children.get(i, []):
+                follow[i, kind] = child
+    return SuffixTree(depth, kinds, np.array([*range(turning), *shorter[turning:]], np.int32), follow, scores)
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree, id: str = "doc_id", text: str = "text") -> DataFrame:
     """`id, n_tokens, score` of every row: words and one end; log10 probability of the whole text.  Null is empty."""
     rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     schema = T.StructType([rows.schema["id"], T.StructField("n_tokens", T.LongType()), T.StructField("score", T.DoubleType())])
-    arrow, shared = to_arrow_schema(schema), documents.sparkSession.sparkContext.broadcast((tree.depth, tree.kinds, tree.follow, tree.scores))
+    arrow, shared = to_arrow_schema(schema), documents.sparkSession.sparkContext.broadcast((tree.depth, tree.kinds, tree.turns, tree.follow, tree.scores))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = SuffixTree(*shared.value)

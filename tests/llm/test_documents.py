@@ -142,7 +142,7 @@ def test_suffix_tree_equals_brute_force_and_grows(spark):
     for i, line in enumerate(lines):
         assert found[i] == pytest.approx(sum(math.log10(longest(line[k - depth:k])[line[k]]) for k in range(depth, len(line))), rel=1e-4)
     smaller = suffix_tree.fit_suffix_tree(suffix_tree.corpus_counts(documents.where("doc_id < 4"), depth=depth), depth, support, least)
-    assert len(smaller.follow) < len(tree.follow)
+    assert len(smaller.scores) < len(tree.scores)
 
 
 def test_languages_are_told_apart_on_held_out_documents(spark):
