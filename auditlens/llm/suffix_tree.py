@@ -156,6 +156,7 @@ def fit_suffix_tree(counts: DataFrame, depth: int = DEPTH, support: float = SUPP
             scores = SMOOTHING * suffix
             scores[own] += n
             kept[name] = scores / np.float32(n.sum() + SMOOTHING)
+    del rows, order, lengths, contexts, following, times  # the driver has to hold the whole tree next
     return _automaton(kept, kinds, depth)
 
 
