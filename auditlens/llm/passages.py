@@ -39,8 +39,10 @@ ROWS_PER_BAND = 2
 RECALL = 0.99
 #: A segment begins where a word's hash is the least among so many words on either side.
 _NEAR = 4
-#: Up to so many paragraphs that share a rare shingle are all compared with each other.
+#: Up to so many paragraphs that share a rare shingle are compared with each other at once; larger groups are linked to one of theirs first.
 SMALL_GROUP = 32
+#: Paragraphs of a larger group that one task compares with the whole group.
+PART_SETS = 1_000
 #: Words read at first on either side of a marked run; the few runs that grow to the end of them are read further.
 REACH = 24
 #: Most words that an edit changes.
@@ -146,25 +148,51 @@ def _shingles(documents: DataFrame, places: DataFrame) -> DataFrame:
     return documents.join(wanted, "id").select("text", "units").mapInArrow(run, "content bigint, shingles array<bigint>").dropDuplicates(["content"])
 
 
-def _sharing_rare_shingles(scratch: Scratch, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs `a, b` of `sets (content, shingles)` that share one of their rarest shingles.
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """`content, size, rest, n, shingle`: the rarest shingles of each of the `sets (content, shingles)`.
 
     Two sets that are similar enough share at least ceil(similarity * size) shingles of either, so they meet in the first
     size - ceil(similarity * size) + 1 of each, in whatever order.  With the rarest first, the filled-in words of a form
-    bring its copies together, and not all forms.  Shingles that many sets begin with give a pair for each set only.
+    bring its copies together, and not all forms.  `n` sets hold the shingle, and `rest` shingles of the set are not before it.
     """
-    items = sets.select("content", F.ceil(F.size("shingles") * F.lit(similarity) - 1e-9).alias("common"), F.explode("shingles").alias("shingle"))
+    size = F.size("shingles")
+    items = sets.select("content", size.alias("size"), F.ceil(size * F.lit(similarity) - 1e-9).alias("common"), F.explode("shingles").alias("shingle"))
     shared = items.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     # shingles of one set only come first, and meet nothing
-    first = scratch.write(items.join(shared, "shingle").groupBy("content", "common").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all"))
-                        .where(F.size("all") >= F.col("common"))
-                        .select("content", F.explode(F.expr("slice(all, 1, int(size(all) - common + 1))")).alias("at")).select("content", "at.*"))
-    few, many = first.where(F.col("n") <= SMALL_GROUP), first.where(F.col("n") > SMALL_GROUP)
-    pairs = (few.select("shingle", F.col("content").alias("a")).join(few.select("shingle", F.col("content").alias("b")), "shingle").where("a > b"))
-    chosen = many.groupBy("shingle").agg(F.min_by("content", F.xxhash64("content", "shingle")).alias("chosen"))
-    stars = many.join(chosen, "shingle").where("content <> chosen").select(F.greatest("content", "chosen").alias("a"), F.least("content", "chosen").alias("b"))
-    found = scratch.write(pairs.select("a", "b").unionByName(stars).distinct())
-    scratch.drop(first)
+    return (items.join(shared, "shingle").groupBy("content", "size", "common").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+            .where(F.size("all") >= F.col("common"))
+            .select("content", "size", F.size("all").alias("held"), F.posexplode(F.expr("slice(all, 1, int(size(all) - common + 1))")).alias("place", "at"))
+            .select("content", "size", (F.col("held") - F.col("place")).alias("rest"), "at.*"))
+
+
+def _meeting(x: DataFrame, y: DataFrame, on: list[str], similarity: float) -> DataFrame:
+    """`x` joined with `y`, both rows of `_rare_shingles`, without pairs that are too different.
+
+    At the first shingle that two similar sets share, what is left of either holds all that they share.
+    """
+    enough = F.lit(similarity / (1 + similarity)) * (F.col("x.size") + F.col("y.size")) - 1e-9
+    return (x.alias("x").join(y.alias("y"), [F.col(f"x.{name}") == F.col(f"y.{name}") for name in on])
+            .where(F.least("x.rest", "y.rest") >= enough))
+
+
+def _between_components(scratch: Scratch, large: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """Pairs `a, b` that share a shingle of the `large` groups, and that `links` do not connect already.
+
+    The sets outside a group's largest component are dealt into parts, each of which meets the whole group, so that no
+    task compares a group of any size alone.
+    """
+    components = connected_components(links).withColumnRenamed("node", "content")
+    members = scratch.write(large.join(components, "content", "left").withColumn("component", F.coalesce("component", "content")))
+    main = (members.groupBy("shingle", "component").agg(F.count("*").alias("sets")).groupBy("shingle")
+            .agg(F.max_by("component", F.struct("sets", "component")).alias("main"), (F.sum("sets") - F.max("sets")).alias("others")).where("others > 0"))
+    parts = F.ceil(F.col("others") / F.lit(PART_SETS))
+    split = members.join(main, "shingle").withColumns({"other": F.col("component") != F.col("main"), "parts": parts})
+    others = split.where("other").withColumn("part", F.pmod(F.xxhash64("content"), F.col("parts")))
+    everyone = split.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    pairs = (_meeting(others, everyone, ["shingle", "part"], similarity)
+             .where("x.component <> y.component and (x.content > y.content or not y.other)"))
+    found = scratch.write(pairs.select(F.greatest("x.content", "y.content").alias("a"), F.least("x.content", "y.content").alias("b")).distinct())
+    scratch.drop(members)
     return found
 
 
@@ -173,7 +201,8 @@ def similar_paragraphs(documents: DataFrame, units: DataFrame, similarity: float
 
     In each band, every paragraph is compared with the one of the least hash, so that thousands of variants of one
     paragraph give as many pairs, not their square.  Where a band holds more than two, its paragraphs are also compared
-    with those that share a rare shingle, because two of them can be similar to each other and not to the least.
+    with those that share a rare shingle, because two of them can be similar to each other and not to the least.  If many
+    share it, they are compared with one of them first, and then with all to which no chain of links leads yet.
     """
     scratch = Scratch(documents.sparkSession, "similar-paragraphs")
     distinct = scratch.write(units.where("bands is not null").groupBy("content")
@@ -184,14 +213,28 @@ def similar_paragraphs(documents: DataFrame, units: DataFrame, similarity: float
     ends = met.groupBy("content").agg((F.max("n") > 2).alias("crowded"))
     sets = scratch.write(_shingles(documents, distinct.join(ends, "content").select("place.*", "content")).join(ends, "content"))
     scratch.drop(distinct)
-    sharing = _sharing_rare_shingles(scratch, sets.where("crowded"), similarity)
-    pairs = (met.where("content <> least").select(F.col("content").alias("a"), F.col("least").alias("b"))
-             .unionByName(sharing).distinct())
-    common = F.size(F.array_intersect("x", "y"))
-    links = scratch.write(pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a")
-                          .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b")
-                          .where(common >= F.lit(similarity) * (F.size("x") + F.size("y") - common)).select("a", "b"))
-    scratch.drop(met, sets, sharing)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        common = F.size(F.array_intersect("x", "y"))
+        return scratch.write(pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a")
+                             .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b")
+                             .where(common >= F.lit(similarity) * (F.size("x") + F.size("y") - common)).select("a", "b"))
+
+    rare = scratch.write(_rare_shingles(sets.where("crowded"), similarity))
+    few, large = rare.where(F.col("n") <= SMALL_GROUP), rare.where(F.col("n") > SMALL_GROUP)
+    chosen = large.groupBy("shingle").agg(F.min_by("content", F.xxhash64("content", "shingle")).alias("chosen"))
+    pairs = scratch.write(
+        met.where("content <> least").select(F.col("content").alias("a"), F.col("least").alias("b"))
+        .unionByName(_meeting(few, few, ["shingle"], similarity).where("x.content > y.content").select(F.col("x.content").alias("a"), F.col("y.content").alias("b")))
+        .unionByName(large.join(chosen, "shingle").where("content <> chosen").select(F.greatest("content", "chosen").alias("a"), F.least("content", "chosen").alias("b")))
+        .distinct())
+    links = similar(pairs)
+    scratch.drop(met, pairs)
+    if not large.isEmpty():
+        between = _between_components(scratch, large, links, similarity)
+        links = links.unionByName(similar(between))
+        scratch.drop(between)
+    scratch.drop(rare, sets)
     return links
 
 

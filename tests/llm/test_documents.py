@@ -255,6 +255,38 @@ def test_near_copies_within_a_large_family_of_forms_are_linked(spark):
     assert len(links) >= passages.RECALL * 400
 
 
+def test_similar_paragraphs_are_linked_in_groups_of_any_size(spark):
+    """Paragraphs made of the same twenty sentences, so that over 32 of them hold each shingle."""
+    rng = random.Random(9)
+    sentences, pause = [made_up_text(rng, 12) for _ in range(20)], "and so it goes on"
+    chosen = []
+    for _ in range(150):  # each has a near copy with one other sentence
+        some = rng.sample(range(20), 11)
+        chosen += [set(some[:10]), set(some[1:])]
+    rows = [(i, pause + " " + " ".join(f"{sentences[k]} {pause}" for k in sorted(some))) for i, some in enumerate(chosen)]
+    documents = spark.createDataFrame(rows, "id long, text string")
+    units = passages.text_units(documents).where("bands is not null").cache()
+    place = {r["content"]: r["id"] for r in units.collect()}
+    links = {(place[r["a"]], place[r["b"]]) for r in passages.similar_paragraphs(documents, units).collect()}
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i:i + passages.SHINGLE_WORDS]) for i in range(len(words) - passages.SHINGLE_WORDS + 1)}
+
+    sets = {i: shingles(text) for i, text in rows if i in place.values()}
+    want = {(i, j) for i in sets for j in sets if i < j and len(sets[i] & sets[j]) >= passages.SIMILARITY * len(sets[i] | sets[j])}
+
+    def groups(pairs):
+        group = {i: i for i in sets}
+        for i, j in pairs:
+            old, new = group[i], group[j]
+            group = {k: new if g == old else g for k, g in group.items()}
+        return {frozenset(k for k in sets if group[k] == g) for g in group.values()}
+
+    assert len(want) >= 140 and {tuple(sorted(pair)) for pair in links} <= want
+    assert groups(links) == groups(want)
+
+
 def test_pipeline_runs_over_the_smallest_tables(spark):
     import corpus_pipeline
 
