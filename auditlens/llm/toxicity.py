@@ -140,7 +140,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, id: str = "doc_id",
     # the unlabelled texts stand for the whole corpus: some are toxic, and confirmed ones may be among them
     chosen = [some.orderBy(F.xxhash64("id"), "id").limit(bags * most).withColumn("confirmed", F.lit(confirmed))
               for some, most, confirmed in ((ids.join(marks.where("toxic = 1"), "id", "left_semi"), TOXIC_TEXTS, True), (ids, UNLABELLED_TEXTS, False))]
-    sample = rows.join(chosen[0].unionByName(chosen[1]), "id").withColumn("bag", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(bags)))
+    # few ids are chosen however many texts there are, so the texts need not be shuffled to find theirs
+    sample = rows.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").withColumn("bag", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(bags)))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["text", "confirmed"]).sort_values(["id", "confirmed"])
