@@ -26,6 +26,7 @@ from auditlens.plans import presets
 from auditlens.sources import tables
 from auditlens.streaming import counters as stream_counters
 from auditlens.streaming.batch_tables import BatchTable, latest_per_key
+from auditlens.streaming.source import even_parts
 
 PREDICATE_RULES = ["off_hours_login", "off_hours_authorization", "unchanged_permission_grant",
                    "large_result_query", "delete_operation", "ddl_operation", "api_call_audit"]
@@ -114,7 +115,7 @@ class RuleMonitor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        unified = normalize.unify_log_fields(batch.select("msg_offset", "arrival_time", "value"), with_optional=False)
+        unified = normalize.unify_log_fields(even_parts(batch.select("msg_offset", "arrival_time", "value")), with_optional=False)
         cached = [unified.persist()]
         try:
             if self.on_time:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from auditlens.operators import lookups, normalize, quality
 from auditlens.plans import batch, presets, streams
 from auditlens.sources import tables
+from auditlens.streaming import source
 from messages import access, login, write_tables
 from sql_compare import as_multiset
 
@@ -71,6 +72,18 @@ def test_predicate_rules_equal_batch_rules(spark, split_topic, tmp_path):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_a_micro_batch_from_one_file_is_dealt_over_many_tasks(spark, tmp_path):
+    spark.range(8_000).selectExpr("id as msg_offset", "0 as topic_partition", "'k' as msg_key", "'text' as value", "timestamp_seconds(id) as arrival_time") \
+        .coalesce(1).write.parquet(f"{tmp_path}/topic")
+    sizes = []
+
+    def count_parts(messages, batch_id):
+        sizes.extend(r["count"] for r in source.even_parts(messages).groupBy(F.spark_partition_id()).count().collect())
+
+    source.run_until_caught_up(source.message_stream(spark, f"{tmp_path}/topic").writeStream.foreachBatch(count_parts), f"{tmp_path}/checkpoint")
+    assert sum(sizes) == 8_000 and max(sizes) <= 2_000
+
+
 @pytest.mark.parametrize("job,rules", [
     ("login_monitor", presets.LOGIN_RULES),
     ("access_monitor", presets.ACCESS_RULES),
