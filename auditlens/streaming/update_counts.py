@@ -17,6 +17,7 @@ from auditlens.operators import lookups, normalize
 from auditlens.plans import presets
 from auditlens.sources import tables
 from auditlens.streaming.monitor import OnTime
+from auditlens.streaming.source import even_parts
 
 UPDATE_SCHEMA = T.StructType([T.StructField("raw_user_id", T.StringType()), T.StructField("action", T.StringType()), T.StructField("event_time", T.TimestampType())])
 CLOSED_SCHEMA = "raw_user_id string, action string, second timestamp, count bigint"
@@ -32,7 +33,7 @@ class OnTimeUpdates:
         self.root, self.tables_dir, self.on_time = root, tables_dir, OnTime(root, lateness_ms)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        unified = normalize.unify_log_fields(batch.select("msg_offset", "arrival_time", "value"), with_optional=False).persist()
+        unified = normalize.unify_log_fields(even_parts(batch.select("msg_offset", "arrival_time", "value")), with_optional=False).persist()
         try:
             fam = presets.Families(self.on_time.keep(unified, batch_id))
             watch = tables.watch_list_scan(batch.sparkSession, self.tables_dir)
