@@ -4,7 +4,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-from auditlens.operators import cases
+from auditlens.operators import cases, deliveries
 from auditlens.plans import batch
 from messages import access, login, write_tables
 
@@ -73,3 +73,10 @@ def test_archive_gaps_and_the_table_of_missing_logs(spark, tmp_path):
     assert all(r["landed"] - r["missing"] == r["archived"] - r["extra"] for r in rows) and len(rows) == 4
     missing = spark.read.parquet(str(tmp_path / "missing")).collect()
     assert sorted((r["msg_offset"], r["value"]) for r in missing) == sorted(enumerate(logs[:6]))
+
+
+def test_missing_logs_are_not_sent_to_every_task(spark):
+    compared = spark.createDataFrame([(0, False), (1, True), (2, False), (None, True)], "first_offset long, archived boolean").selectExpr("*", "date'2026-04-01' as event_date")
+    found = deliveries.missing_logs(compared, spark.range(4).selectExpr("id as msg_offset", "string(id) as value"))
+    assert sorted(r["value"] for r in found.collect()) == ["0", "2"]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
