@@ -2,7 +2,7 @@
 
 A monitor is a ``foreachBatch`` function.  For each micro-batch it
 
-1. flattens the messages once and keeps them cached for the batch;
+1. flattens the messages once and keeps the columns that rules read in the shared checkpoint folder until the batch ends;
 2. if a lateness is set, leaves out messages that arrive later than that behind the largest event time delivered before
    them (exact, in delivery order: within the batch by offset, across batches through the running maximum stored with
    the previous batch);
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from auditlens.operators import lookups, normalize, quality
 from auditlens.plans import presets
+from auditlens.session import Scratch
 from auditlens.sources import tables
 from auditlens.streaming import counters as stream_counters
 from auditlens.streaming.batch_tables import BatchTable, latest_per_key
@@ -115,12 +116,13 @@ class RuleMonitor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        unified = normalize.unify_log_fields(even_parts(batch.select("msg_offset", "arrival_time", "value")), with_optional=False)
-        cached = [unified.persist()]
+        scratch = Scratch(spark, "micro-batches")
+        messages = even_parts(batch.select("msg_offset", "arrival_time", "value"))
+        kept = [scratch.write(presets.rule_inputs(normalize.unify_log_fields(messages, with_optional=False)))]
         try:
             if self.on_time:
-                unified = self.on_time.keep(unified, batch_id).persist()
-                cached.append(unified)
+                kept.append(scratch.write(self.on_time.keep(kept[0], batch_id)))
+            unified = kept[-1]
             fam = presets.Families(unified)
             directory = tables.user_directory_scan(spark, self.tables_dir) if DIRECTORY_RULES & set(self.rules) else None
             watch = tables.watch_list_scan(spark, self.tables_dir) if WATCH_RULES & set(self.rules) or self.key_update_counts else None
@@ -138,8 +140,7 @@ class RuleMonitor:
             if self.hourly_counts:
                 self.count_hours(spark, batch_id)
         finally:
-            for rows in cached:
-                rows.unpersist()
+            scratch.drop(*kept)
 
     def add_update_counts(self, counts: DataFrame, batch_id: int) -> None:
         """Add a batch's counts to those of the same groups in earlier batches."""

@@ -84,6 +84,20 @@ def test_a_micro_batch_from_one_file_is_dealt_over_many_tasks(spark, tmp_path):
     assert sum(sizes) == 8_000 and max(sizes) <= 2_000
 
 
+def test_a_monitor_reads_its_micro_batch_from_files_and_deletes_them(spark, tmp_path, monkeypatch):
+    tables_dir = write_tables(spark, str(tmp_path / "tables"), [login("ann", "2026-05-20T23:00:00"), access("bob", "2026-05-20T10:00:00")])
+    files, rule_rows = [], presets.rule_rows
+
+    def note_files(rule, fam, *args):
+        files.extend(fam.unified.inputFiles())
+        assert set(fam.unified.columns) <= {"msg_offset", "arrival_time", *presets.RULE_INPUTS}
+        return rule_rows(rule, fam, *args)
+
+    monkeypatch.setattr(presets, "rule_rows", note_files)
+    assert streams.authorization_monitor(spark, tables_dir, run_dir=str(tmp_path / "run")).count() == 0
+    assert files and not any(os.path.exists(name.removeprefix("file://")) for name in files)
+
+
 @pytest.mark.parametrize("job,rules", [
     ("login_monitor", presets.LOGIN_RULES),
     ("access_monitor", presets.ACCESS_RULES),
