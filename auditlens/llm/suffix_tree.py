@@ -125,59 +125,96 @@ def corpus_counts(texts: DataFrame, text: str = "text", depth: int = DEPTH) -> D
 
 
 def fit_suffix_tree(counts: DataFrame, depth: int = DEPTH, support: float = SUPPORT, min_divergence: float = MIN_DIVERGENCE) -> SuffixTree:
-    """Build the tree from `corpus_counts`.  Without training texts every byte is equally likely."""
+    """Build the tree from `corpus_counts`.  Without training texts every byte is equally likely.
+
+    The counts of frequent contexts reach the driver as Arrow columns, whatever the session's settings: as row objects they
+    would take many times the room of the tree.
+    """
     runs = counts.where("kind = 0")
     total = runs.agg(F.sum("n")).first()[0] or 0
     levels, level = [], runs.select(F.col("key").alias("run"), "n")
     for length in range(depth, -1, -1):  # each length is counted from the one above
         level = level.groupBy(F.expr(f"run & {(1 << 8 * (length + 1)) - 1}L").alias("run")).agg(F.sum("n").alias("n"))
-        levels.append(level.select(F.lit(length).alias("length"), F.expr("shiftright(run, 8)").alias("context"), F.expr("int(run & 255)").alias("next"), "n"))
+        levels.append(level.select(F.expr(f"tinyint({length})").alias("length"), "run", "n"))
     frequent = (F.col("length") == 0) | (F.col("all") >= support * total ** 0.5)
-    rows = (reduce(DataFrame.unionByName, levels).withColumn("all", F.sum("n").over(Window.partitionBy("length", "context")))
-            .where(frequent).select(F.expr("tinyint(length)").alias("length"), "context", F.expr("smallint(next)").alias("next"), "n").toPandas())
-    order = np.lexsort((rows["context"], rows["length"]))
-    lengths, contexts, following, times = (rows.pop(name).to_numpy()[order] for name in ("length", "context", "next", "n"))
-    starts = np.flatnonzero(np.append(True, (lengths[1:] != lengths[:-1]) | (contexts[1:] != contexts[:-1]))[:len(order)])
+    rows = (reduce(DataFrame.unionByName, levels).withColumn("all", F.sum("n").over(Window.partitionBy("length", F.expr("shiftright(run, 8)"))))
+            .where(frequent).select("length", "run", "n").toArrow())
+    lengths, runs, times = (rows[name].to_numpy() for name in ("length", "run", "n"))
     root = np.zeros(256)
-    root[following[lengths == 0]] = times[lengths == 0]
+    root[runs[lengths == 0]] = times[lengths == 0]
     # bytes that were never seen are of one kind, 0
     seen = root > 0
     kinds = np.where(seen, np.cumsum(seen), 0).astype(np.int32)
     example = np.append(np.argmin(seen), np.flatnonzero(seen))
-    kept: dict[bytes, np.ndarray] = {b"": ((root + 0.5) / (root.sum() + 128))[example].astype(np.float32)}
-    for start, end in zip(starts, np.append(starts[1:], len(order))):
-        if not lengths[start]:
-            continue
-        name = int(contexts[start]).to_bytes(int(lengths[start]), "big")
-        suffix = next(kept[name[k:]] for k in range(1, len(name) + 1) if name[k:] in kept)
-        own, n = kinds[following[start:end]], times[start:end]
-        share = n / n.sum()
-        if (share * np.log(share / suffix[own])).sum() >= min_divergence:
-            scores = SMOOTHING * suffix
-            scores[own] += n
-            kept[name] = scores / np.float32(n.sum() + SMOOTHING)
-    del rows, order, lengths, contexts, following, times  # the driver has to hold the whole tree next
-    return _automaton(kept, kinds, depth)
-
-
-def _automaton(kept: dict[bytes, np.ndarray], kinds: np.ndarray, depth: int) -> SuffixTree:
-    """States are the beginnings of kept contexts, so that reading one more byte always leads to a state.  Empties `kept`."""
-    states = sorted({name[:k] for name in kept for k in range(len(name) + 1)}, key=lambda s: (len(s), s))
-    number = {s: i for i, s in enumerate(states)}
-    shorter = [next((number[s[k:]] for k in range(1, len(s) + 1) if s[k:] in number), 0) for s in states]
-    turning = sum(len(s) < depth for s in states)
-    scores = np.zeros((len(states), len(kept[b""])), np.float32)
-    follow = np.zeros((turning, scores.shape[1]), np.int32)
-    children: dict[int, list[tuple[int, int]]] = {}
-    for i, s in enumerate(states[1:], 1):
-        children.setdefault(number[s[:-1]], []).append((int(kinds[s[-1]]), i))
-    for i, s in enumerate(states):
-        scores[i] = np.log10(kept.pop(s)) if s in kept else scores[shorter[i]]
-        if i < turning:
-            follow[i] = follow[shorter[i]]
-            for kind, child in children.get(i, []):
-                follow[i, kind] = child
-    return SuffixTree(depth, kinds, np.array([*range(turning), *shorter[turning:]], np.int32), follow, scores)
+    share = ((root + 0.5) / (root.sum() + 128)).astype(np.float32)
+    kept, above, expected = [], np.arange(256), share
+    for length in range(1, depth + 1):
+        here = np.flatnonzero(lengths == length)
+        here = here[np.argsort(runs[here])]
+        run, n = runs[here], times[here]
+        suffix = expected[np.searchsorted(above, run & (1 << 8 * length) - 1)]
+        above, expected, level = run, *_diverging(run, n, suffix, min_divergence)
+        kept.append(level)
+    return _automaton(share[example], kept, kinds)
+
+
+@dataclass
+class _Level:
+    """Kept contexts of one length, in order, with their occurrences, and the probability of each byte seen after them."""
+
+    contexts: np.ndarray
+    sizes: np.ndarray
+    runs: np.ndarray
+    shares: np.ndarray
+
+
+def _diverging(runs: np.ndarray, times: np.ndarray, suffix: np.ndarray, min_divergence: float) -> tuple[np.ndarray, _Level]:
+    """Which contexts to keep, and the probability of each run's last byte in the longest kept context.
+
+    `suffix` has that probability without the first byte of the run.
+    """
+    contexts = runs >> 8
+    first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1])[:len(runs)])
+    if not len(first):
+        return suffix, _Level(contexts, times, runs, suffix)
+    sizes, lasts = np.add.reduceat(times, first), np.diff(np.append(first, len(runs)))
+    share = times / np.repeat(sizes, lasts)
+    keep = np.add.reduceat(share * np.log(share / suffix), first) >= min_divergence
+    inside = np.repeat(keep, lasts)
+    smoothed = (np.float32(SMOOTHING) * suffix + times).astype(np.float32) / np.repeat(sizes + SMOOTHING, lasts).astype(np.float32)
+    return np.where(inside, smoothed, suffix), _Level(contexts[first][keep], sizes[keep], runs[inside], smoothed[inside])
+
+
+def _automaton(root: np.ndarray, kept: list[_Level], kinds: np.ndarray) -> SuffixTree:
+    """States are the beginnings of kept contexts, so that reading one more byte always leads to a state."""
+    depth, names = len(kept), [np.zeros(0, np.int64)]
+    for level in reversed(kept):
+        names.insert(0, np.union1d(level.contexts, names[0] >> 8))
+    names = [np.zeros(1, np.int64), *names[:-1]]
+    begin = np.cumsum([0, *map(len, names)])
+    turning = begin[depth]
+    shorter = np.zeros(begin[-1], np.int64)
+    scores, follow = np.empty((begin[-1], len(root)), np.float32), np.zeros((turning, len(root)), np.int32)
+    scores[0] = root
+    for length, states in enumerate(names):
+        here = slice(begin[length], begin[length + 1])
+        for k in range(1, length if len(states) else 0):  # the longest suffix that is a state comes last
+            suffix = states & (1 << 8 * k) - 1
+            at = np.minimum(np.searchsorted(names[k], suffix), len(names[k]) - 1)
+            shorter[here] = np.where(names[k][at] == suffix, begin[k] + at, shorter[here])
+        if length:
+            level = kept[length - 1]
+            np.take(scores, shorter[here], axis=0, out=scores[here], mode="clip")
+            weight = np.ones(len(states), np.float32)
+            weight[np.searchsorted(states, level.contexts)] = np.float32(SMOOTHING) / (level.sizes + SMOOTHING).astype(np.float32)
+            scores[here] *= weight[:, None]
+            scores[begin[length] + np.searchsorted(states, level.runs >> 8), kinds[level.runs & 255]] = level.shares
+        if length < depth:
+            np.take(follow, shorter[here], axis=0, out=follow[here], mode="clip")
+            longer = names[length + 1]
+            follow[begin[length] + np.searchsorted(states, longer >> 8), kinds[longer & 255]] = begin[length + 1] + np.arange(len(longer))
+    np.log10(scores, out=scores)
+    return SuffixTree(depth, kinds, np.append(np.arange(turning), shorter[turning:]).astype(np.int32), follow, scores)
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -234,11 +271,11 @@ def unigram_scores(documents: DataFrame, counts: DataFrame, train: str, id: str
     totals = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
     tokens, ends = (totals[k]["n"] if k in totals else 0 for k in (3, 2))
     distinct = (totals[1]["distinct"] if 1 in totals else 0) + (ends > 0)
-    common = counts.where((F.col("kind") == 1) & (F.col("n") >= max(1.0, COMMON_SHARE * tokens))).select("key", "n").toPandas().sort_values("key")
+    common = counts.where((F.col("kind") == 1) & (F.col("n") >= max(1.0, COMMON_SHARE * tokens))).select("key", "n").toArrow().sort_by("key")
     rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(F.col(train), F.lit(False)).alias("train"))
     schema = T.StructType([rows.schema["id"], T.StructField("n_known", T.LongType()), T.StructField("logs", T.DoubleType()), T.StructField("n_tokens", T.LongType())])
-    arrow, keys = to_arrow_schema(schema), common["key"].to_numpy(np.int64)
-    shared = documents.sparkSession.sparkContext.broadcast((keys, np.log10(common["n"].to_numpy(np.float64) + 0.5)))
+    arrow, keys = to_arrow_schema(schema), common["key"].to_numpy()
+    shared = documents.sparkSession.sparkContext.broadcast((keys, np.log10(common["n"].to_numpy() + 0.5)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

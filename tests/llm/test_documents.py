@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -145,6 +146,20 @@ def test_suffix_tree_equals_brute_force_and_grows(spark):
     assert len(smaller.scores) < len(tree.scores)
 
 
+def test_suffix_tree_is_built_in_little_memory_without_arrow_settings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    runs = session.range(200_000).selectExpr("tinyint(0) AS kind", "97 + id % 20 + shiftleft(97 + int(id / 20) % 10000, 8) AS key", "1 + id % 7 AS n")
+    tracemalloc.start()
+    try:
+        tree = suffix_tree.fit_suffix_tree(runs, depth=2, support=0.0, min_divergence=10.0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(tree.scores) == 1
+    assert peak < 100 * 200_000
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark):
     rng = random.Random(2)
     letters = {"p": "aeioultr", "q": "abkzwyxg"}
