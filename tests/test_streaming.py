@@ -298,3 +298,12 @@ def test_violation_counts_equal_batch_summary_by_hour(spark, split_topic, tmp_pa
         F.count_distinct(F.when(F.col("is_violation") == 1, F.col("user_id"))).alias("accounts"))
     cols = ["rule", "hour", "events", "violations", "accounts"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_parts_of_a_large_micro_batch_stay_small(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    messages = session.range(0, 3, 1, 3).selectExpr("id AS msg_offset", "repeat('x', 30000000) AS value")
+    assert source.even_parts(messages).rdd.getNumPartitions() == 2
+    assert source.even_parts(messages.where("msg_offset < 2")).rdd.getNumPartitions() == 1
+    assert source.even_parts(messages.where("false")).rdd.getNumPartitions() == 1
