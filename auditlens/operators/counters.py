@@ -27,6 +27,9 @@ is joined back by a broadcast when adaptive execution finds it small, or
 by a join that reuses the events' partitioning otherwise.  Duplicate
 deliveries land next to each other in a partition's order, so they are
 removed with ``lag`` instead of another shuffle.
+
+Where several rules count the same events, ``in_order`` sorts the message
+texts once and leaves a number in their place, so that no rule moves them.
 """
 
 from __future__ import annotations
@@ -57,6 +60,8 @@ INSERT_WINDOW_MS = 10 * MINUTE_MS
 BUSINESS_DAY_START_MS = 18 * HOUR_MS
 
 ORDER_COLUMNS = ["event_ms", "log_id", "raw_log", "msg_offset"]
+# The same order for events from ``in_order``.
+PLACED_ORDER = ["event_ms", "place"]
 COUNTER_COLUMNS = ["msg_offset", "log_id", "user_id", "interface_no", "event_time",
                    "running_count", "is_violation", "incident_tag"]
 
@@ -86,6 +91,18 @@ def _latest(value: Column, where: Column) -> Column:
     return F.max_by(F.when(where, value), F.when(where, F.col("__pos")))
 
 
+def in_order(events: DataFrame) -> DataFrame:
+    """Replace ``raw_log`` with ``place``, an event's position among those of its account and millisecond.
+
+    It is null for redelivered copies.  ``running_counts`` gives the same results with either column.
+    """
+    # Rows without a time are never counted; their offsets keep them from meeting in one task.
+    same_time = Window.partitionBy("user_id", "event_ms", F.when(F.col("event_ms").isNull(), F.col("msg_offset"))) \
+        .orderBy("log_id", "raw_log", "msg_offset")
+    copy = F.coalesce(F.lag("raw_log").over(same_time) == F.col("raw_log"), F.lit(False))
+    return events.withColumn("place", F.when(~copy, F.row_number().over(same_time))).drop("raw_log")
+
+
 def running_counts(events: DataFrame, spec: CounterSpec) -> DataFrame:
     """Add ``running_count``, ``is_violation`` and ``incident_tag`` to events.
 
@@ -93,9 +110,12 @@ def running_counts(events: DataFrame, spec: CounterSpec) -> DataFrame:
     ``event_ms`` (not null), ``log_id``, ``raw_log``, ``msg_offset``,
     ``ts_text``, ``interface_no`` and an integer ``hit`` (1 for a counted
     event); other columns are carried through.  Non-hit rows get count 0,
-    verdict 0 and tag ''.
+    verdict 0 and tag ''.  Events from ``in_order`` need no ``log_id``.
     """
     th = spec.threshold
+    placed = "place" in events.columns
+    if placed:
+        events = events.where(F.col("place").isNotNull())
     if spec.mode == "calendar":
         shifted = local_epoch_ms(F.col("event_ms"), spec.tz) - F.lit(spec.day_start_ms)
         bucket = F.floor(shifted / HOUR_MS)
@@ -117,13 +137,14 @@ def running_counts(events: DataFrame, spec: CounterSpec) -> DataFrame:
     else:
         rows = rows.withColumn("__ctx", F.lit(False))
 
-    part = Window.partitionBy("user_id", "__bucket").orderBy(*ORDER_COLUMNS)
+    part = Window.partitionBy("user_id", "__bucket").orderBy(*(PLACED_ORDER if placed else ORDER_COLUMNS))
     before = part.rowsBetween(Window.unboundedPreceding, -1)
     upto = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    # Redelivered copies are adjacent in this order; keep the first.
-    rows = rows.withColumn("__copy", F.coalesce(F.lag("raw_log").over(part) == F.col("raw_log"), F.lit(False)))
-    rows = rows.where(~F.col("__copy")).drop("__copy")
+    if not placed:
+        # Redelivered copies are adjacent in this order; keep the first.
+        rows = rows.withColumn("__copy", F.coalesce(F.lag("raw_log").over(part) == F.col("raw_log"), F.lit(False)))
+        rows = rows.where(~F.col("__copy")).drop("__copy")
 
     if spec.mode in ("trailing", "run"):
         by_time = Window.partitionBy("user_id", "__bucket").orderBy("event_ms") \

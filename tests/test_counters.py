@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlens.operators import counters, normalize
-from auditlens.plans import batch
+from auditlens.plans import batch, presets
 from auditlens.sources import tables
 from brute_force import counter_rows
 from messages import access, login, write_tables
@@ -101,3 +101,16 @@ def test_selects_across_business_day_start(spark, tmp_tables):
     write_tables(spark, tmp_tables, values)
     got = {r.msg_offset: r.running_count for r in batch.daily_query_count(spark, tmp_tables).collect()}
     assert got == {0: 1, 1: 1, 2: 2}
+
+
+def test_rules_that_run_together_sort_the_texts_once(spark, tmp_tables, monkeypatch):
+    """Ties of time and log id, copies and rows without a time count as in the single rules, but no rule gets the texts."""
+    values = [login("u1", "2026-03-02T10:00:00", iface=i, log_id=n) for n in "ba" for i in "zyx"] + [login("u1", 7 ** 30), login("u1", "2026-03-02T10:00:01")]
+    write_tables(spark, tmp_tables, values + values[:3] + values[6:7])
+    rules, cols = list(LOGIN_RULES), ["msg_offset", "running_count", "is_violation", "incident_tag"]
+    want = {(rule, *r) for rule in rules for r in getattr(batch, rule)(spark, tmp_tables).select(*cols).collect()}
+    seen, running_counts = [], counters.running_counts
+    monkeypatch.setattr(counters, "running_counts", lambda events, spec: seen.append(events.columns) or running_counts(events, spec))
+    found = presets.preset_findings(tables.log_messages(spark, tmp_tables).select("msg_offset", "value"), rules).select("rule", *cols).collect()
+    assert len(found) == len(want) == 7 * len(rules) and {tuple(r) for r in found} == want
+    assert len(seen) == len(rules) and not any("raw_log" in columns for columns in seen)
