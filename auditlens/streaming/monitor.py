@@ -2,7 +2,8 @@
 
 A monitor is a ``foreachBatch`` function.  For each micro-batch it
 
-1. flattens the messages once and keeps the columns that rules read in the shared checkpoint folder until the batch ends;
+1. flattens the messages once and keeps the columns that rules read in the shared checkpoint folder until the batch ends,
+   with a number of parts for this and all later steps that follows the batch's text;
 2. if a lateness is set, leaves out messages that arrive later than that behind the largest event time delivered before
    them (exact, in delivery order: within the batch by offset, across batches through the running maximum stored with
    the previous batch);
@@ -27,7 +28,7 @@ from auditlens.session import Scratch
 from auditlens.sources import tables
 from auditlens.streaming import counters as stream_counters
 from auditlens.streaming.batch_tables import BatchTable, latest_per_key
-from auditlens.streaming.source import even_parts
+from auditlens.streaming.source import part_count, shuffle_parts
 
 PREDICATE_RULES = ["off_hours_login", "off_hours_authorization", "unchanged_permission_grant",
                    "large_result_query", "delete_operation", "ddl_operation", "api_call_audit"]
@@ -116,13 +117,24 @@ class RuleMonitor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        messages = batch.select("msg_offset", "arrival_time", "value")
+        parts = part_count(messages)
+        with shuffle_parts(spark, parts):
+            self.find(messages.repartition(parts), batch_id)
+
+    def find(self, messages: DataFrame, batch_id: int) -> None:
+        """Write the findings of one micro-batch."""
+        spark, kept = messages.sparkSession, []
         scratch = Scratch(spark, "micro-batches")
-        messages = even_parts(batch.select("msg_offset", "arrival_time", "value"))
-        kept = [scratch.write(presets.rule_inputs(normalize.unify_log_fields(messages, with_optional=False)))]
+
+        def keep(rows: DataFrame) -> DataFrame:
+            kept.append(scratch.write(rows))
+            return kept[-1]
+
         try:
+            unified = keep(presets.rule_inputs(normalize.unify_log_fields(messages, with_optional=False)))
             if self.on_time:
-                kept.append(scratch.write(self.on_time.keep(kept[0], batch_id)))
-            unified = kept[-1]
+                unified = keep(self.on_time.keep(unified, batch_id))
             fam = presets.Families(unified)
             directory = tables.user_directory_scan(spark, self.tables_dir) if DIRECTORY_RULES & set(self.rules) else None
             watch = tables.watch_list_scan(spark, self.tables_dir) if WATCH_RULES & set(self.rules) or self.key_update_counts else None

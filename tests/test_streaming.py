@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from auditlens.operators import lookups, normalize, quality
 from auditlens.plans import batch, presets, streams
 from auditlens.sources import tables
+from auditlens.streaming import counters as stream_counters
 from auditlens.streaming import source
 from messages import access, login, write_tables
 from sql_compare import as_multiset
@@ -98,6 +99,21 @@ def test_a_monitor_reads_its_micro_batch_from_files_and_deletes_them(spark, tmp_
     assert files and not any(os.path.exists(name.removeprefix("file://")) for name in files)
 
 
+def test_all_steps_of_a_large_micro_batch_have_more_parts(spark, tmp_path, monkeypatch):
+    tables_dir = write_tables(spark, str(tmp_path / "tables"), [login("ann", "2026-05-20T23:00:00"), access("bob", "2026-05-20T10:00:00")])
+    parts, recount_rule = [], stream_counters.recount_rule
+
+    def note_parts(state, *args):
+        parts.append(int(state.spark.conf.get("spark.sql.shuffle.partitions")))
+        return recount_rule(state, *args)
+
+    monkeypatch.setattr(source, "PART_BYTES", 20)
+    monkeypatch.setattr(stream_counters, "recount_rule", note_parts)
+    text = sum(len(r["value"]) for r in tables.log_messages(spark, tables_dir).collect())
+    assert streams.login_monitor(spark, tables_dir, run_dir=str(tmp_path / "run")).count() == 5
+    assert set(parts) == {-(-text // 20)} and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 @pytest.mark.parametrize("job,rules", [
     ("login_monitor", presets.LOGIN_RULES),
     ("access_monitor", presets.ACCESS_RULES),
