@@ -139,7 +139,7 @@ class RuleMonitor:
             directory = tables.user_directory_scan(spark, self.tables_dir) if DIRECTORY_RULES & set(self.rules) else None
             watch = tables.watch_list_scan(spark, self.tables_dir) if WATCH_RULES & set(self.rules) or self.key_update_counts else None
             counted = [r for r in self.rules if r in presets.COUNTER_RULES]
-            state = stream_counters.CounterState(spark, self.root)
+            state = stream_counters.CounterState(spark, self.root, keep)
             if counted:
                 state.store_inputs(fam, batch_id)
             for rule in self.rules:

@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from auditlens.operators import lookups, normalize, quality
+from auditlens.operators import counters, lookups, normalize, quality
 from auditlens.plans import batch, presets, streams
 from auditlens.sources import tables
 from auditlens.streaming import counters as stream_counters
@@ -305,8 +305,10 @@ def test_user_counters_equal_batch_rules_over_on_time_rows(spark, split_topic, t
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_violation_counts_equal_batch_summary_by_hour(spark, split_topic, tmp_path):
+def test_violation_counts_equal_batch_summary_by_hour(spark, split_topic, tmp_path, monkeypatch):
     tables_dir, _ = split_topic
+    counted, running_counts = [], counters.running_counts
+    monkeypatch.setattr(counters, "running_counts", lambda events, spec: counted.append(events.columns) or running_counts(events, spec))
     got = _stream(split_topic, tmp_path, "streaming_violation_counts", spark=spark)
     found = _batch_findings(spark, tables_dir, presets.all_preset_rules()).where(F.col("event_ms").isNotNull())
     want = found.groupBy("rule", F.date_trunc("hour", F.timestamp_millis("event_ms")).alias("hour")).agg(
@@ -314,6 +316,7 @@ def test_violation_counts_equal_batch_summary_by_hour(spark, split_topic, tmp_pa
         F.count_distinct(F.when(F.col("is_violation") == 1, F.col("user_id"))).alias("accounts"))
     cols = ["rule", "hour", "events", "violations", "accounts"]
     assert _rows(got, cols) == _rows(want, cols)
+    assert counted and not any("raw_log" in columns for columns in counted)  # texts are sorted once, not by each rule
 
 
 def test_parts_of_a_large_micro_batch_stay_small(spark):
